@@ -4,6 +4,7 @@ from popstrat.functions.genotype import (
     alleles_from_gt,
     dosage,
     java_string_hash,
+    try_cast,
     normalize_sample_id,
     strip_ws,
     variant_hash,
@@ -14,6 +15,7 @@ __all__ = [
     "alleles_from_gt",
     "dosage",
     "java_string_hash",
+    "try_cast",
     "normalize_sample_id",
     "strip_ws",
     "variant_hash",

@@ -89,3 +89,8 @@ def normalize_sample_id(text) -> Column:
     """Trim white space and upper-case a sample id; empty becomes null."""
     s = F.upper(strip_ws(text))
     return F.when(s == "", None).otherwise(s)
+
+
+def try_cast(value, to: str) -> Column:
+    """Cast that yields null instead of failing when the value does not parse."""
+    return _col(value).try_cast(to)

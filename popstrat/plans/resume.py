@@ -11,8 +11,6 @@ once.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +52,7 @@ def convert_pending(vcf_lines: DataFrame, root: str, max_deliveries: int | None
             .partitionBy("delivery_id")
             .parquet(f"{root}/parts")
         )
-        pending.coalesce(1).write.mode("errorifexists").parquet(f"{root}/_done/run-{uuid.uuid4().hex}")
+        pending.coalesce(1).write.mode("append").parquet(f"{root}/_done")
         return n
     finally:
         pending.unpersist()

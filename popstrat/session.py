@@ -111,3 +111,16 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
+
+
+def file_stream(spark: SparkSession, schema, path: str) -> DataFrame:
+    """A Parquet file stream over ``path``: a folder, or one file named in its folder.
+
+    The file source watches folders; a single file is watched through its
+    parent folder with a name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if path_exists(spark, path) and not is_directory(spark, path):
+        parent, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(parent or "/")
+    return reader.parquet(path)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from popstrat.functions.genotype import alleles_from_gt
+from popstrat.functions.genotype import alleles_from_gt, try_cast
 from popstrat.schemas import GENOTYPE_COLUMNS
 from popstrat.session import bounded_broadcast
 
@@ -89,7 +89,7 @@ def classify_records(lines: DataFrame) -> DataFrame:
         "delivery_id", "file_name", "line_no", "delivered_at", F.split("line", "\t").alias("f")
     )
     joined = records.join(headers, "delivery_id", "left")
-    pos = F.try_cast(F.get(F.col("f"), 1), "bigint")
+    pos = try_cast(F.get(F.col("f"), 1), "bigint")
     n_sample_fields = F.size("f") - 9
     n_names = F.size("sample_names")
     reason = (
@@ -112,24 +112,24 @@ def record_quarantine(vcf_lines: DataFrame) -> DataFrame:
 
 def _site_columns() -> list[Column]:
     f = F.col("f")
-    start = F.try_cast(f[1], "bigint") - 1
-    ref = f[3]
-    info_items = F.when(f[7] == ".", F.array().cast("array<string>")).otherwise(F.split(f[7], ";"))
+    start = try_cast(F.get(f, 1), "bigint") - 1
+    ref = F.get(f, 3)
+    info_items = F.when(F.get(f, 7) == ".", F.array().cast("array<string>")).otherwise(F.split(F.get(f, 7), ";"))
     info_items = F.filter(info_items, lambda x: x != "")
     info = F.map_from_arrays(
         F.transform(info_items, lambda x: F.split(x, "=", 2)[0]),
         F.transform(info_items, lambda x: F.get(F.split(x, "=", 2), 1)),
     )
-    end = F.coalesce(F.try_cast(F.try_element_at(info, F.lit("END")), "bigint"), start + F.length(ref))
+    end = F.coalesce(try_cast(F.try_element_at(info, F.lit("END")), "bigint"), start + F.length(ref))
     return [
-        f[0].alias("contig"),
+        F.get(f, 0).alias("contig"),
         start.alias("start_pos"),
         end.alias("end_pos"),
-        F.when(f[2] == ".", None).otherwise(f[2]).alias("variant_name"),
+        F.when(F.get(f, 2) == ".", None).otherwise(F.get(f, 2)).alias("variant_name"),
         ref.alias("ref"),
-        F.split(f[4], ",").alias("alts"),
-        F.try_cast(F.when(f[5] == ".", None).otherwise(f[5]), "double").alias("qual"),
-        F.when(f[6] == ".", F.array().cast("array<string>")).otherwise(F.split(f[6], ";")).alias("filters"),
+        F.split(F.get(f, 4), ",").alias("alts"),
+        try_cast(F.when(F.get(f, 5) == ".", None).otherwise(F.get(f, 5)), "double").alias("qual"),
+        F.when(F.get(f, 6) == ".", F.array().cast("array<string>")).otherwise(F.split(F.get(f, 6), ";")).alias("filters"),
         info.alias("info"),
     ]
 
@@ -146,7 +146,7 @@ def parse_records(vcf_lines: DataFrame, latest_only: bool) -> DataFrame:
         "line_no",
         "delivered_at",
         *_site_columns(),
-        F.split(F.col("f")[8], ":").alias("format"),
+        F.split(F.get(F.col("f"), 8), ":").alias("format"),
         F.slice("f", 10, 1 << 30).alias("sample_fields"),
         "sample_names",
     )
@@ -186,7 +186,7 @@ def read_vcf(vcf_lines: DataFrame, latest_only: bool = False) -> DataFrame:
 
 
 def _optional(value: Column, cast: str) -> Column:
-    return F.try_cast(F.when(value == ".", None).otherwise(value), cast)
+    return try_cast(F.when(value == ".", None).otherwise(value), cast)
 
 
 def explode_sites(sites: DataFrame) -> DataFrame:
@@ -288,7 +288,7 @@ def allele_count_check(vcf_lines: DataFrame) -> DataFrame:
         "delivery_id",
         "line_no",
         (F.col("p") + 1).cast("int").alias("alt_index"),
-        F.try_cast(F.get(F.col("ac"), F.col("p")), "int").alias("reported"),
+        try_cast(F.get(F.col("ac"), F.col("p")), "int").alias("reported"),
         F.size(F.filter("tokens", lambda t: t == idx)).cast("int").alias("computed"),
     )
     return checked.where(F.col("reported").isNull() | (F.col("reported") != F.col("computed")))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.schemas import GENOTYPE_COLUMNS, GENOTYPES, VCF_LINES, extended
-from popstrat.session import path_exists
+from popstrat.session import file_stream, path_exists
 from popstrat.sources import vcf
 
 
@@ -62,7 +62,7 @@ def run_ingest(spark: SparkSession, source_path: str, root: str, available_now:
     checkpoint.  With ``available_now`` the query processes what has landed
     and stops; otherwise it keeps running and returns the running query.
     """
-    stream = spark.readStream.schema(VCF_LINES).parquet(source_path)
+    stream = file_stream(spark, VCF_LINES, source_path)
     writer = stream.writeStream.foreachBatch(lambda df, epoch: _process_batch(df, epoch, root)).option(
         "checkpointLocation", f"{root}/_checkpoint"
     )
