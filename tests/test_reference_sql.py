@@ -1,0 +1,11 @@
+"""Every query with reference SQL returns the same rows as DuckDB on the small tables."""
+
+import pytest
+
+from popstrat.plans import jobs
+from tests.compare import assert_same_rows, reference_names, reference_sql
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference_sql(spark, small_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, small_dir), small_dir, reference_sql(name))
