@@ -71,3 +71,14 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> None
             f"{sum(a.values())} rows from Spark, {sum(b.values())} from the reference query; "
             f"only in reference: {missing}; only in Spark: {extra}"
         )
+
+
+def formatted_plan(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
