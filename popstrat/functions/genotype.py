@@ -45,17 +45,18 @@ def java_string_hash(text) -> Column:
     """Signed 32-bit ``h = 31*h + u`` over the UTF-16 code units of ``text``.
 
     This is the hash that saved variant lists store.  The running value is
-    kept modulo 2**32 in a long, then read back as a signed integer.
+    kept modulo 2**32 in a long, then read back as a signed integer.  The
+    expression is null only when ``text`` is, so for a non-null identity the
+    optimizer infers no null filter that it could push below a distinct.
     """
     t = _col(text)
-    chars = F.split(t, "")
-    h = F.aggregate(
-        chars,
+    two32 = F.lit(1 << 32).cast("long")
+    return F.aggregate(
+        F.split(t, ""),
         F.lit(0).cast("long"),
-        lambda acc, c: F.pmod(acc * 31 + F.ascii(c).cast("long"), F.lit(1 << 32).cast("long")),
+        lambda acc, c: (acc * 31 + F.ascii(c).cast("long")).bitwiseAND(F.lit(0xFFFFFFFF).cast("long")),
+        lambda h: F.when(h >= F.lit(1 << 31), h - two32).otherwise(h).cast("int"),
     )
-    signed = F.when(h >= F.lit(1 << 31), h - F.lit(1 << 32)).otherwise(h)
-    return F.when(t.isNull(), None).otherwise(signed.cast("int"))
 
 
 def variant_hash(contig="contig", start="start_pos", end="end_pos") -> Column:

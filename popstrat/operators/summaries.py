@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popstrat.functions.genotype import ALT, NO_CALL, REF, dosage, variant_hash, variant_id
+from popstrat.functions.genotype import ALT, NO_CALL, REF, dosage, java_string_hash
 from popstrat.schemas import GENOTYPE_COLUMNS, KEY
 from popstrat.session import bounded_broadcast
 
@@ -25,13 +25,18 @@ def allele_dosage(genotypes: DataFrame) -> DataFrame:
 
 
 def variant_ids(genotypes: DataFrame) -> DataFrame:
-    """Distinct variants with their text identity."""
-    return genotypes.select(*KEY).distinct().withColumn("variant_id", variant_id())
+    """Distinct variants with their text identity.
+
+    Rows with a null KEY part identify no variant and are left out; for the
+    rest ``concat_ws`` equals the strict identity and is never null.
+    """
+    keyed = genotypes.select(*KEY).where(F.col("contig").isNotNull() & F.col("start_pos").isNotNull() & F.col("end_pos").isNotNull())
+    return keyed.distinct().withColumn("variant_id", F.concat_ws(":", *KEY))
 
 
 def variant_hashes(genotypes: DataFrame) -> DataFrame:
     """Distinct variants with identity and signed 32-bit identity hash."""
-    return variant_ids(genotypes).withColumn("variant_hash", variant_hash())
+    return variant_ids(genotypes).withColumn("variant_hash", java_string_hash("variant_id"))
 
 
 def count_distinct_samples(genotypes: DataFrame) -> int:
@@ -188,20 +193,30 @@ def variant_hash_collisions(genotypes: DataFrame) -> DataFrame:
     touches just the colliding few.
     """
     ids = variant_hashes(genotypes).select("variant_id", "variant_hash")
-    shared = ids.groupBy("variant_hash").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select("variant_hash")
-    colliding = ids.join(shared, "variant_hash", "left_semi")
-    a = colliding.select("variant_hash", F.col("variant_id").alias("id_a"))
-    b = colliding.select("variant_hash", F.col("variant_id").alias("id_b"))
-    return a.join(b, "variant_hash").where(F.col("id_a") < F.col("id_b"))
+    shared = ids.groupBy("variant_hash").agg(F.count("*").alias("n")).where(F.col("n") >= 2).select(
+        F.col("variant_hash").alias("shared_hash")
+    )
+    # Null-safe equality: a plain equi-join would make Catalyst infer a
+    # not-null filter on the hash and push it below the distinct, computing
+    # the hash once per genotype row instead of once per variant.
+    colliding = ids.join(shared, ids["variant_hash"].eqNullSafe(shared["shared_hash"])).select(
+        "variant_hash", "variant_id"
+    )
+    a = colliding.select(F.col("variant_hash"), F.col("variant_id").alias("id_a"))
+    b = colliding.select(F.col("variant_hash").alias("hash_b"), F.col("variant_id").alias("id_b"))
+    return a.join(b, a["variant_hash"].eqNullSafe(b["hash_b"]) & (a["id_a"] < b["id_b"])).select(
+        "variant_hash", "id_a", "id_b"
+    )
 
 
 def resolve_variant_hashes(variant_lists: DataFrame, genotypes: DataFrame) -> DataFrame:
     """Map saved list hashes to store variants: stale, resolved or ambiguous."""
     store = variant_hashes(genotypes).groupBy("variant_hash").agg(
         F.count("*").alias("n_matches"), F.min(F.struct(*KEY)).alias("match")
-    )
+    ).withColumnRenamed("variant_hash", "store_hash")
     entries = variant_lists.select("model_id", "list_name", "variant_hash").distinct()
-    joined = entries.join(store, "variant_hash", "left").withColumn(
+    # Null-safe equality keeps the hash from being pushed below the distinct.
+    joined = entries.join(store, entries["variant_hash"].eqNullSafe(store["store_hash"]), "left").withColumn(
         "n_matches", F.coalesce("n_matches", F.lit(0)).cast("long")
     )
     resolved = F.col("n_matches") == 1

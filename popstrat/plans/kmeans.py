@@ -170,12 +170,16 @@ def fit(
     iterations = 0
     assign = None
     for _ in range(max_iter):
-        assign = cut_lineage(_nearest(_distances(feats, centres)))
+        # One row per sample: cached, its lineage is one join away from the
+        # checkpointed features and centres, so recomputing it is cheap.
+        assign = _nearest(_distances(feats, centres)).persist()
         if prev is not None:
             before = prev.select(G, S, F.col("cluster").alias("before"))
             moved = before.join(assign, [G, S]).where(F.col("before") != F.col("cluster"))
             if moved.isEmpty():
+                prev.unpersist()
                 break
+            prev.unpersist()
         sums = feats.join(_small(assign.select(G, S, "cluster"), n_samples), [G, S]).groupBy(G, FI).agg(
             F.array(*[F.avg(F.when(F.col("cluster") == j, F.col("dosage"))) for j in range(kmax)]).alias("new")
         )

@@ -47,7 +47,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     shuffle.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing a checkpoint otherwise computes the plan twice.
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
