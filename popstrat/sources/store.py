@@ -21,6 +21,9 @@ from popstrat.sources import vcf
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Position block, in base pairs, used to spread one contig over write tasks.
+WRITE_BLOCK_BP = 1_000_000
+
 
 class PartialStoreError(RuntimeError):
     """A store folder exists but its write never completed."""
@@ -38,14 +41,16 @@ def store_state(spark: SparkSession, path: str) -> str:
 def write_genotypes(genotypes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write genotype rows as a store partitioned by contig.
 
-    Rows are clustered by contig and position before the write so each
-    contig folder holds few files with position-ordered row groups.  The
+    Rows are hash-clustered by contig and position block before the write,
+    so a contig holding a large share of the rows is still spread over many
+    tasks, and each file holds position-ordered row groups.  The
     default mode refuses to write into an existing folder; ``overwrite``
     replaces it whole.  Spark writes ``_SUCCESS`` last, marking completion.
     """
+    block = F.floor(F.col("start_pos") / F.lit(WRITE_BLOCK_BP))
     (
         genotypes.select(*GENOTYPE_COLUMNS)
-        .repartitionByRange("contig", "start_pos")
+        .repartition("contig", block)
         .sortWithinPartitions(*KEY)
         .write.mode(mode)
         .partitionBy("contig")

@@ -34,9 +34,9 @@ def distinct_lines(vcf_lines: DataFrame) -> DataFrame:
 
     The trailing carriage return of files with CRLF line ends is removed.
     """
-    return vcf_lines.dropDuplicates(["delivery_id", "line_no"]).withColumn(
-        "line", F.regexp_replace("line", r"\r+$", "")
-    )
+    # Copies are identical rows, so a hash distinct over all columns equals a
+    # dedup on the key and avoids the sort a first-value aggregate needs.
+    return vcf_lines.distinct().withColumn("line", F.regexp_replace("line", r"\r+$", ""))
 
 
 def latest_deliveries(vcf_lines: DataFrame) -> DataFrame:
