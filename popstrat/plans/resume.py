@@ -64,5 +64,8 @@ def converted_store(spark: SparkSession, root: str, vcf_lines: DataFrame) -> Dat
         return spark.createDataFrame([], GENOTYPES)
     latest = vcf.latest_deliveries(vcf_lines).select(F.col("latest_delivery_id").alias("delivery_id"))
     done = completed_deliveries(spark, root).join(latest, "delivery_id", "left_semi")
+    # One id per delivery (metadata, not data): listing them lets the scan
+    # prune to completed partitions, so unmarked output is never opened.
+    ids = [r.delivery_id for r in done.collect()]
     parts = spark.read.schema(extended(GENOTYPES, ("delivery_id", "long"))).parquet(f"{root}/parts")
-    return parts.join(F.broadcast(done), "delivery_id", "left_semi").select(*GENOTYPE_COLUMNS)
+    return parts.where(F.col("delivery_id").isin(ids) if ids else F.lit(False)).select(*GENOTYPE_COLUMNS)

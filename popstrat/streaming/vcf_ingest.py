@@ -77,12 +77,13 @@ def ingested_store(spark: SparkSession, root: str) -> DataFrame:
     """The store's current rows: each file's latest delivery only."""
     if not path_exists(spark, f"{root}/store"):
         return spark.createDataFrame([], GENOTYPES)
-    latest = vcf.latest_deliveries(_landed(spark, root)).select(
-        "file_name", F.col("latest_delivery_id").alias("delivery_id")
-    )
+    latest = vcf.latest_deliveries(_landed(spark, root))
+    # One id per file (metadata): the list prunes the scan to the partitions
+    # of each file's latest delivery.
+    ids = [r.latest_delivery_id for r in latest.select("latest_delivery_id").collect()]
     store_schema = extended(GENOTYPES, ("file_name", "string"), ("delivery_id", "long"))
     store = spark.read.schema(store_schema).parquet(f"{root}/store")
-    return store.join(F.broadcast(latest), ["file_name", "delivery_id"], "left_semi").select(*GENOTYPE_COLUMNS)
+    return store.where(F.col("delivery_id").isin(ids) if ids else F.lit(False)).select(*GENOTYPE_COLUMNS)
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
