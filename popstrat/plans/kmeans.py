@@ -143,7 +143,11 @@ def fit(
     """
     spark = features.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    feats = cut_lineage(features.select(G, S, FI, "dosage").repartition(parts, G, FI))
+    # Cached first so a constant group column is a plain column again: a
+    # partitioning on a folded literal would not match later join keys.
+    base = features.select(G, S, FI, "dosage").persist()
+    feats = cut_lineage(base.repartition(parts, G, FI), keep_partitioning=True)
+    base.unpersist()
     samples = cut_lineage(feats.select(G, S).distinct())
     n_samples = samples.count()
     if n_samples == 0:
@@ -164,7 +168,7 @@ def fit(
         seeds = _plus_plus_seeds(feats, samples, groups, kmax, seed)
     else:
         raise ValueError(f"unknown init {init!r}")
-    centres = cut_lineage(_centres_from_seeds(feats, seeds, kmax))
+    centres = cut_lineage(_centres_from_seeds(feats, seeds, kmax), keep_partitioning=True)
 
     prev = None
     iterations = 0
@@ -186,7 +190,8 @@ def fit(
         centres = cut_lineage(
             sums.join(centres, [G, FI], "right").select(
                 G, FI, F.zip_with(F.coalesce("new", "vals"), "vals", lambda n, o: F.coalesce(n, o)).alias("vals")
-            )
+            ),
+            keep_partitioning=True,
         )
         prev = assign
         iterations += 1

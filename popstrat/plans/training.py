@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,8 +84,14 @@ def train(
     """Fit k-means on the cohort's dosage vectors over its complete variants."""
     if k < 2:
         raise ValueError("k must be at least 2")
-    features, keys, completeness, _ = cohort_long_features(cohort, no_call)
-    result = kmeans.fit(features, k, max_iter=max_iter, seed=seed, init=init)
+    # The cohort is read three times (sample count, completeness, features);
+    # keep its narrow projection once, spilling to disk when it is large.
+    narrow = cohort.select("sample_id", *KEY, "alleles").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        features, keys, completeness, _ = cohort_long_features(narrow, no_call)
+        result = kmeans.fit(features, k, max_iter=max_iter, seed=seed, init=init)
+    finally:
+        narrow.unpersist()
     centres, preds, mapping = kmeans.renumbered(result)
     centroids = centres.join(keys, "feature_index").select("cluster", "feature_index", *KEY, "value")
     pops = bounded_broadcast(panel.select("sample_id", "population"))

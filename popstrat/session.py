@@ -39,19 +39,27 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/popstrat/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Materialize ``df`` to the reliable checkpoint folder and drop its lineage.
 
-    A reliable checkpoint survives executor loss, unlike caching alone, and
-    keeps the output partitioning so later joins on the same key avoid a
-    shuffle.
+    A reliable checkpoint survives executor loss, unlike caching alone.
+    With ``keep_partitioning`` the checkpoint is planned without adaptive
+    execution, so the result remembers its hash partitioning and later joins
+    and aggregations on the same keys (with the session's shuffle partition
+    count) run without re-shuffling it.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
     # Cache first: writing a checkpoint otherwise computes the plan twice.
     df.persist()
+    previous = spark.conf.get("spark.sql.adaptive.enabled")
     try:
+        if keep_partitioning:
+            spark.conf.set("spark.sql.adaptive.enabled", "false")
         return df.checkpoint(eager=True)
     finally:
+        if keep_partitioning:
+            spark.conf.set("spark.sql.adaptive.enabled", previous)
         df.unpersist()
 
 
