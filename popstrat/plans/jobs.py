@@ -487,37 +487,55 @@ def cluster_super_populations(spark, data_dir, max_iter: int = 10, seed: int = 4
 def all_pairs_separation(spark, data_dir, max_iter: int = 10, seed: int = 42):
     """For every pair of panel populations, a k = 2 fit and how well it separates them.
 
-    Pairs are fitted together: each sample's rows are replicated once per
-    pair containing its population, completeness is judged within each pair,
-    and the pairs run as groups of one k-means job.
+    Completeness is judged per pair from per-(population, variant) counts,
+    so raw rows are never grouped per pair; only rows at a pair's complete
+    variants are replicated into that pair's features, and all pairs are
+    fitted together as groups of one k-means job.  Columns population_a,
+    population_b, n_a, n_b, accuracy (share of samples in their
+    population's cluster under the better of the two matchings) and purity
+    (share in their cluster's majority population).
     """
     pnl = panel(spark, data_dir)
     pops = pnl.select("population").distinct()
-    pairs = (
+    pairs = bounded_broadcast(
         pops.alias("a")
         .join(pops.alias("b"), F.col("a.population") < F.col("b.population"))
-        .select(F.concat_ws("|", "a.population", "b.population").alias("grp"), F.col("a.population").alias("pa"), F.col("b.population").alias("pb"))
+        .select(
+            F.concat_ws("|", "a.population", "b.population").alias("grp"),
+            F.col("a.population").alias("pa"),
+            F.col("b.population").alias("pb"),
+        )
     )
-    pairs = bounded_broadcast(pairs)
-    membership = pnl.join(pairs, (pnl["population"] == pairs["pa"]) | (pnl["population"] == pairs["pb"])).select(
-        "grp", "sample_id", "population"
+    pop_pairs = pairs.select("grp", F.col("pa").alias("population")).unionByName(
+        pairs.select("grp", F.col("pb").alias("population"))
     )
-    g = genotypes(spark, data_dir).select("sample_id", *KEY, "alleles")
-    rows = g.join(bounded_broadcast(membership), "sample_id")
-    n_per = rows.groupBy("grp").agg(F.count_distinct("sample_id").alias("n_cohort"))
-    stats = rows.groupBy("grp", *KEY).agg(
-        F.count("*").alias("n_calls"), F.count_distinct("sample_id").alias("n_samples_with_calls")
-    ).join(n_per, "grp")
-    kept = stats.where(
-        (F.col("n_calls") == F.col("n_cohort")) & (F.col("n_samples_with_calls") == F.col("n_cohort"))
+    pops_of = bounded_broadcast(pnl.select("sample_id", "population"))
+    rows = genotypes(spark, data_dir).select("sample_id", *KEY, "alleles").join(pops_of, "sample_id")
+    per_pop = rows.groupBy("population", *KEY).agg(
+        F.count("*").alias("n_calls"), F.count_distinct("sample_id").alias("n_samples")
+    )
+    pop_size = rows.groupBy("population").agg(F.count_distinct("sample_id").alias("n_pop"))
+    pair_size = pop_pairs.join(pop_size, "population").groupBy("grp").agg(F.sum("n_pop").alias("n_cohort"))
+    per_pair = (
+        per_pop.join(F.broadcast(pop_pairs), "population")
+        .groupBy("grp", *KEY)
+        .agg(F.sum("n_calls").alias("n_calls"), F.sum("n_samples").alias("n_samples"))
+        .join(F.broadcast(pair_size), "grp")
+    )
+    kept = per_pair.where(
+        (F.col("n_calls") == F.col("n_cohort")) & (F.col("n_samples") == F.col("n_cohort"))
     ).select("grp", *KEY)
     numbered = fe.number_keys(kept.select(*KEY).distinct())
-    feats = rows.join(kept, ["grp", *KEY]).join(numbered, KEY).select(
-        "grp", "sample_id", "feature_index", allele_dosage("alleles").alias("dosage")
+    membership = pops_of.join(F.broadcast(pop_pairs), "population")
+    feats = (
+        rows.join(F.broadcast(pop_pairs), "population")
+        .join(kept, ["grp", *KEY])
+        .join(numbered, KEY)
+        .select("grp", "sample_id", "feature_index", allele_dosage("alleles").alias("dosage"))
     )
     fit = kmeans.fit(feats, 2, max_iter=max_iter, seed=seed)
     _, preds, _ = kmeans.renumbered(fit)
-    labelled = preds.join(bounded_broadcast(membership), ["grp", "sample_id"])
+    labelled = preds.join(bounded_broadcast(membership.select("grp", "sample_id", "population")), ["grp", "sample_id"])
     return reports.separation(labelled)
 
 
