@@ -23,17 +23,27 @@ def _col(c) -> Column:
 
 
 def dosage(alleles="alleles", no_call: str = "count") -> Column:
-    """Number of alleles that are not the reference, as a double."""
+    """Number of alleles that are not the reference, as a double.
+
+    Written with ``array_remove`` rather than a lambda so the expression
+    stays inside generated code.
+    """
     a = _col(alleles)
     if no_call == "count":
-        kept = F.filter(a, lambda x: x != F.lit(REF))
+        kept = F.array_remove(a, REF)
     elif no_call == "missing":
-        kept = F.filter(a, lambda x: x.isin(ALT, OTHER_ALT))
+        kept = F.array_remove(F.array_remove(a, REF), NO_CALL)
     else:
         raise ValueError(f"no_call must be one of {NO_CALL_RULES}, got {no_call!r}")
     return F.size(kept).cast("double")
 
 
+def count_of(alleles, code: str) -> Column:
+    """How many entries of an allele list equal ``code`` (codegen-friendly)."""
+    a = _col(alleles)
+    return (F.size(a) - F.size(F.array_remove(a, code))).cast("long")
+
+
 def variant_id(contig="contig", start="start_pos", end="end_pos") -> Column:
     """Text identity ``contig:start:end``; null when any part is null."""
     return F.concat(
@@ -68,7 +78,9 @@ def alleles_from_gt(gt, alt_index) -> Column:
     """Map a GT value to allele codes for the row of the ``alt_index``-th ALT (1-based).
 
     GT is split on ``|`` or ``/``; token ``0`` is Ref, the row's own ALT
-    index is Alt, ``.`` is NoCall and any other index is OtherAlt.
+    index is Alt, ``.`` is NoCall and any other index is OtherAlt.  The
+    split runs once per call and one lambda maps every token, whatever the
+    ploidy.
     """
     tokens = F.split(_col(gt), "[|/]")
     idx = _col(alt_index).cast("string")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from popstrat.functions.genotype import ALT, NO_CALL, REF, dosage, java_string_hash
+from popstrat.functions.genotype import ALT, NO_CALL, REF, count_of, dosage, java_string_hash
 from popstrat.schemas import GENOTYPE_COLUMNS, KEY
 from popstrat.session import bounded_broadcast
 
@@ -54,7 +54,7 @@ def sample_call_summary(genotypes: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"),
         F.count_distinct(*KEY).alias("n_variants"),
         F.sum(F.array_contains("alleles", NO_CALL).cast("long")).alias("n_no_call"),
-        F.sum(F.forall("alleles", lambda a: a == REF).cast("long")).alias("n_hom_ref"),
+        F.sum((count_of("alleles", REF) == F.size("alleles")).cast("long")).alias("n_hom_ref"),
         F.sum(F.array_contains("alleles", ALT).cast("long")).alias("n_with_alt"),
     ).withColumn("missing_variants", F.lit(n_variants_total).cast("long") - F.col("n_variants"))
 
@@ -84,8 +84,8 @@ def population_allele_frequency(genotypes: DataFrame, panel: DataFrame) -> DataF
     pops = bounded_broadcast(panel.select("sample_id", "population"))
     rows = genotypes.select(*GENOTYPE_COLUMNS).dropDuplicates().join(pops, "sample_id")
     agg = rows.groupBy(*KEY, "alt", "population").agg(
-        F.sum(F.size(F.filter("alleles", lambda a: a == ALT))).cast("long").alias("alt_count"),
-        F.sum(F.size(F.filter("alleles", lambda a: a != NO_CALL))).cast("long").alias("called"),
+        F.sum(count_of("alleles", ALT)).alias("alt_count"),
+        F.sum(F.size("alleles") - count_of("alleles", NO_CALL)).cast("long").alias("called"),
         F.count_distinct("sample_id").alias("n_samples"),
     )
     return agg.select(
