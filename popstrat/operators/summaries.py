@@ -82,7 +82,14 @@ def population_allele_frequency(genotypes: DataFrame, panel: DataFrame) -> DataF
     count once.  frequency = Alt entries / called (non-NoCall) entries.
     """
     pops = bounded_broadcast(panel.select("sample_id", "population"))
-    rows = genotypes.select(*GENOTYPE_COLUMNS).dropDuplicates().join(pops, "sample_id")
+    # One shuffle on (KEY, alt) serves the dedup and both groupings, whose
+    # keys all contain it; one variant holds at most a few rows per sample.
+    rows = (
+        genotypes.select(*GENOTYPE_COLUMNS)
+        .repartition(*KEY, "alt")
+        .dropDuplicates()
+        .join(pops, "sample_id")
+    )
     agg = rows.groupBy(*KEY, "alt", "population").agg(
         F.sum(count_of("alleles", ALT)).alias("alt_count"),
         F.sum(F.size("alleles") - count_of("alleles", NO_CALL)).cast("long").alias("called"),
@@ -112,7 +119,8 @@ def contig_summary(genotypes: DataFrame) -> DataFrame:
 
 def duplicate_calls(genotypes: DataFrame) -> DataFrame:
     """(sample, variant, ALT) groups with two or more rows and whether they disagree."""
-    exact = genotypes.groupBy(*GENOTYPE_COLUMNS).agg(F.count("*").alias("copies"))
+    # Both groupings contain MERGE_KEY, so one shuffle on it serves them.
+    exact = genotypes.repartition(*MERGE_KEY).groupBy(*GENOTYPE_COLUMNS).agg(F.count("*").alias("copies"))
     groups = exact.groupBy(*MERGE_KEY).agg(
         F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct")
     )
