@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from popstrat.session import BROADCAST_MAX_ROWS, cut_lineage
+from popstrat.session import BROADCAST_MAX_ROWS, cut_lineage, written_and_cached
 
 G, S, FI = "grp", "sample_id", "feature_index"
 
@@ -104,7 +104,7 @@ def _plus_plus_seeds(features: DataFrame, samples: DataFrame, groups: DataFrame,
     first = samples.groupBy(G).agg(
         F.min_by(S, F.xxhash64(F.col(G).cast("string"), F.col(S), F.lit(seed), F.lit(0))).alias(S)
     )
-    seeds = cut_lineage(first.withColumn("j", F.lit(0)))
+    seeds = first.withColumn("j", F.lit(0)).persist()
     d2 = None
     for j in range(1, kmax):
         newest = seeds.where(F.col("j") == j - 1).select(G, S, F.lit(0).alias("j"))
@@ -117,12 +117,12 @@ def _plus_plus_seeds(features: DataFrame, samples: DataFrame, groups: DataFrame,
             d2 = d2.join(fresh, [G, S], "left").select(
                 G, S, F.least(F.col("d"), F.coalesce(F.col("d_new"), F.col("d"))).alias("d")
             )
-        d2 = cut_lineage(d2)
+        d2 = d2.persist()
         need = groups.where(F.col("k") > j).select(G)
         key = -F.log(_uniform(seed, j)) / F.col("d")
         cands = d2.join(F.broadcast(need), G, "left_semi").where(F.col("d") > 0)
         chosen = cands.groupBy(G).agg(F.min_by(S, key).alias(S)).withColumn("j", F.lit(j))
-        seeds = cut_lineage(seeds.unionByName(chosen))
+        seeds = seeds.unionByName(chosen).persist()
     return seeds
 
 
@@ -141,14 +141,13 @@ def fit(
     stops changing once an assignment step leaves every sample in place, and
     the loop ends when no group changes.  An empty cluster keeps its centre.
     """
-    spark = features.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Cached first so a constant group column is a plain column again: a
-    # partitioning on a folded literal would not match later join keys.
-    base = features.select(G, S, FI, "dosage").persist()
-    feats = cut_lineage(base.repartition(parts, G, FI), keep_partitioning=True)
-    base.unpersist()
-    samples = cut_lineage(feats.select(G, S).distinct())
+    # Scanned twice per iteration: written once (lineage cut, durable), then
+    # cached hash-partitioned on (grp, feature_index) for the distance join
+    # and the centre update.
+    feats = written_and_cached(features.select(G, S, FI, "dosage"), "kmeans-features", [G, FI])
+    # Per-sample and per-group tables are small and one step away from the
+    # checkpointed features, so caching them is enough.
+    samples = feats.select(G, S).distinct().persist()
     n_samples = samples.count()
     if n_samples == 0:
         raise DegenerateFitError("k-means needs at least one sample with features")
@@ -160,7 +159,7 @@ def fit(
     else:
         groups = k.select(G, F.col("k").cast("int").alias("k"))
         kmax = int(groups.agg(F.max("k")).first()[0])
-    groups = cut_lineage(groups)
+    groups = groups.persist()
 
     if init == "first":
         seeds = _first_samples(samples, groups)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,6 +64,28 @@ def cut_lineage(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
         df.unpersist()
 
 
+def written_and_cached(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below the checkpoint root, read it back and cache it.
+
+    Writing cuts the lineage and makes the table durable; the cached read
+    gives fast columnar scans for tables that are scanned many times.  A
+    lost executor rebuilds its cached blocks from the Parquet files.  With
+    ``partition_by`` the cached table is hash-partitioned on those columns
+    (session shuffle partition count), which later joins and aggregations
+    on the same keys reuse without a shuffle.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    back = spark.read.schema(df.schema).parquet(path)
+    if partition_by:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        back = back.repartition(parts, *partition_by)
+    back = back.persist(StorageLevel.MEMORY_AND_DISK)
+    back.count()
+    return back
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint ``df`` for broadcast only after counting it below ``max_rows``.
 
