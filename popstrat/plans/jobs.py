@@ -144,7 +144,9 @@ def explode_genotypes(spark, data_dir):
 def convert_vcf_store(spark, data_dir, out_dir: str | None = None):
     """Convert the latest delivery of every VCF file into a new store."""
     out = out_dir or scratch_dir(spark, "converted")
-    return store.convert_vcf_store(read_table(spark, data_dir, "vcf_lines"), out)
+    return store.convert_vcf_store(
+        read_table(spark, data_dir, "vcf_lines"), f"{out}/store", quarantine_path=f"{out}/quarantine"
+    )
 
 
 def load_or_convert(spark, data_dir, store_path: str | None = None):
@@ -156,8 +158,12 @@ def load_or_convert(spark, data_dir, store_path: str | None = None):
 def upsert_vcf_deliveries(spark, data_dir, out_dir: str | None = None):
     """Merge all deliveries into the store, newest call per (sample, variant, ALT)."""
     out = out_dir or scratch_dir(spark, "merged")
-    return store.upsert_vcf_deliveries(
-        spark, table_path(data_dir, "genotypes"), read_table(spark, data_dir, "vcf_lines"), out
+    return store.upsert_with_quarantine(
+        spark,
+        table_path(data_dir, "genotypes"),
+        read_table(spark, data_dir, "vcf_lines"),
+        f"{out}/store",
+        f"{out}/quarantine",
     )
 
 

@@ -47,6 +47,7 @@ class KMeansFit:
     assignment   grp, sample_id, cluster, sq_distance: the last assignment
                  step and the distance to that cluster's final centre
     nearest      grp, sample_id, cluster, sq_distance: nearest final centre
+    distances    grp, sample_id, cluster, sq_distance to every final centre
     summary      grp, k, cost, n_nonempty (cost over ``nearest``)
     iterations   centre updates performed (the largest over groups)
     """
@@ -54,6 +55,7 @@ class KMeansFit:
     centres: DataFrame
     assignment: DataFrame
     nearest: DataFrame
+    distances: DataFrame
     summary: DataFrame
     iterations: int
 
@@ -213,6 +215,7 @@ def fit(
         centres=long_centres.select(G, F.col("cluster").cast("int").alias("cluster"), FI, "value"),
         assignment=assignment,
         nearest=nearest,
+        distances=dist,
         summary=summary,
         iterations=iterations,
     )
@@ -239,5 +242,10 @@ def renumbered(fit_result: KMeansFit) -> tuple[DataFrame, DataFrame, DataFrame]:
     mapping = cut_lineage(renumbering(fit_result))
     m = F.broadcast(mapping)
     centres = fit_result.centres.join(m, [G, "cluster"]).select(G, F.col("new_cluster").alias("cluster"), FI, "value")
-    preds = fit_result.nearest.join(m, [G, "cluster"]).select(G, S, F.col("new_cluster").alias("cluster"), "sq_distance")
+    # Nearest centre under the new numbers, so exact ties go to the smaller
+    # renumbered cluster.
+    renamed = fit_result.distances.join(m, [G, "cluster"]).select(
+        G, S, F.col("new_cluster").alias("cluster"), "sq_distance"
+    )
+    preds = _nearest(renamed)
     return centres, preds, mapping

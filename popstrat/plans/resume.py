@@ -52,6 +52,9 @@ def convert_pending(vcf_lines: DataFrame, root: str, max_deliveries: int | None
             .partitionBy("delivery_id")
             .parquet(f"{root}/parts")
         )
+        vcf.record_quarantine(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "delivery_id"
+        ).parquet(f"{root}/quarantine")
         pending.coalesce(1).write.mode("append").parquet(f"{root}/_done")
         return n
     finally:

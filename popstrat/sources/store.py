@@ -72,12 +72,17 @@ def read_genotypes(spark: SparkSession, path: str, contigs: Iterable[str] | None
     return df
 
 
-def convert_vcf_store(vcf_lines: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def convert_vcf_store(
+    vcf_lines: DataFrame, path: str, mode: str = "errorifexists", quarantine_path: str | None = None
+) -> DataFrame:
     """Convert the latest delivery of every VCF file and write it as a store.
 
-    Returns the store read back, so later steps start from Parquet rather
-    than re-parsing the text.
+    Rejected record lines (no header, malformed, short or long records) are
+    written to ``quarantine_path`` when given.  Returns the store read back,
+    so later steps start from Parquet rather than re-parsing the text.
     """
+    if quarantine_path is not None:
+        vcf.record_quarantine(vcf_lines).write.mode(mode).parquet(quarantine_path)
     write_genotypes(vcf.convert_vcf(vcf_lines), path, mode)
     return read_genotypes(vcf_lines.sparkSession, path)
 
@@ -152,3 +157,11 @@ def upsert_vcf_deliveries(spark: SparkSession, store_path: str, vcf_lines: DataF
     merged = merge_deliveries(read_genotypes(spark, store_path), vcf_lines)
     write_genotypes(merged, out_path)
     return read_genotypes(spark, out_path)
+
+
+def upsert_with_quarantine(
+    spark: SparkSession, store_path: str, vcf_lines: DataFrame, out_path: str, quarantine_path: str
+) -> DataFrame:
+    """Merge deliveries into a new store and record the rejected lines beside it."""
+    vcf.record_quarantine(vcf_lines).write.mode("errorifexists").parquet(quarantine_path)
+    return upsert_vcf_deliveries(spark, store_path, vcf_lines, out_path)
