@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from popstrat.functions.genotype import dosage
 from popstrat.operators.cohort import complete_keys, count_samples
 from popstrat.schemas import KEY
+from popstrat.session import bounded_broadcast
 
 # Width, in base pairs, of the position blocks used to number features and to
 # assemble vectors: large enough to keep the block table small, small enough
@@ -48,7 +49,8 @@ def number_keys(keys: DataFrame) -> DataFrame:
     ).select("contig", "block", F.coalesce("offset", F.lit(0)).alias("offset"))
     within = Window.partitionBy("contig", "block").orderBy("start_pos", "end_pos")
     numbered = blocked.withColumn("rn", F.row_number().over(within))
-    return numbered.join(F.broadcast(offsets), ["contig", "block"]).select(
+    # The block table grows with the genomic span covered, so its size is checked.
+    return numbered.join(bounded_broadcast(offsets), ["contig", "block"]).select(
         *KEY, (F.col("offset") + F.col("rn") - 1).cast("int").alias("feature_index")
     )
 

@@ -512,6 +512,7 @@ def all_pairs_separation(spark, data_dir, max_iter: int = 10, seed: int = 42):
             F.col("b.population").alias("pb"),
         )
     )
+    # Population pairs and their sizes are bounded by the panel's populations.
     pop_pairs = pairs.select("grp", F.col("pa").alias("population")).unionByName(
         pairs.select("grp", F.col("pb").alias("population"))
     )

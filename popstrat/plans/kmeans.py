@@ -85,6 +85,7 @@ def _nearest(dist: DataFrame) -> DataFrame:
 
 def _centres_from_seeds(features: DataFrame, seeds: DataFrame, kmax: int) -> DataFrame:
     """Centre vectors copied from seed samples (grp, sample_id, j)."""
+    # at most k seed samples per group
     picked = features.join(F.broadcast(seeds), [G, S])
     return picked.groupBy(G, FI).agg(
         F.array(*[F.max(F.when(F.col("j") == j, F.col("dosage"))) for j in range(kmax)]).alias("vals")
@@ -97,6 +98,7 @@ def _small(df: DataFrame, n_rows: int) -> DataFrame:
 
 def _first_samples(samples: DataFrame, groups: DataFrame) -> DataFrame:
     w = Window.partitionBy(G).orderBy(S)
+    # one row per group (a parameter of the fit)
     ranked = samples.withColumn("j", F.row_number().over(w) - 1).join(F.broadcast(groups), G)
     return ranked.where(F.col("j") < F.col("k")).select(G, S, "j")
 
@@ -240,7 +242,7 @@ def renumbering(fit_result: KMeansFit) -> DataFrame:
 def renumbered(fit_result: KMeansFit) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(centres, predictions, mapping) with clusters numbered by smallest sample_id."""
     mapping = cut_lineage(renumbering(fit_result))
-    m = F.broadcast(mapping)
+    m = F.broadcast(mapping)  # k rows per group
     centres = fit_result.centres.join(m, [G, "cluster"]).select(G, F.col("new_cluster").alias("cluster"), FI, "value")
     # Nearest centre under the new numbers, so exact ties go to the smaller
     # renumbered cluster.

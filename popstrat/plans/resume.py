@@ -43,6 +43,7 @@ def convert_pending(vcf_lines: DataFrame, root: str, max_deliveries: int | None
         n = pending.count()
         if n == 0:
             return 0
+        # one id per pending delivery
         lines = vcf.distinct_lines(vcf_lines).join(F.broadcast(pending), "delivery_id", "left_semi")
         recs = vcf.parse_records(lines, latest_only=False)
         rows = vcf.records_to_genotypes(recs, extra=("delivery_id",))

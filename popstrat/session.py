@@ -8,10 +8,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Dimension tables (panels, model centroids, sample lists) are broadcast only
-# when a count proves them below this many rows; otherwise the join shuffles
-# and adaptive execution decides at run time.
-BROADCAST_MAX_ROWS = 2_000_000
+# Dimension tables (panels, model variant keys, sample lists, block offsets)
+# are narrow; they are broadcast only when a count proves them below this many
+# rows, otherwise the join shuffles and adaptive execution decides at run time.
+BROADCAST_MAX_ROWS = 1_000_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -37,6 +37,7 @@ def _process_batch(batch: DataFrame, epoch: int, root: str) -> None:
         .parquet(f"{root}/lines")
     )
     touched = batch.select("file_name").distinct()
+    # one name per file touched by this micro-batch
     lines = _landed(spark, root).join(F.broadcast(touched), "file_name", "left_semi")
     recs = vcf.parse_records(lines, latest_only=True)
     rows = vcf.records_to_genotypes(recs, extra=("file_name", "delivery_id"))

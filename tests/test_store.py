@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from popstrat.schemas import GENOTYPES
 from popstrat.sources import store

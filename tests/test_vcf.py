@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 
 from popstrat.schemas import VCF_LINES
 from popstrat.sources import vcf
