@@ -146,26 +146,40 @@ def multiallelic_sites(genotypes: DataFrame) -> DataFrame:
     )
 
 
+# Width of the position bins that regions are joined on.
+REGION_BIN_BP = 1_000_000
+
+
 def region_rows(genotypes: DataFrame, regions: DataFrame) -> DataFrame:
     """Genotype rows tagged with every region that contains them.
 
     A region contains a row when start_pos >= region start, end_pos <=
     region end and the contig matches (a null region contig matches every
-    contig).  Regions are a small, counted dimension: those naming a contig
-    join on it as an equi-key with the range as a condition; the rest join
-    by range alone.
+    contig).  This is a binned range join: each region is expanded into the
+    position bins it covers and joined on (contig, bin) or, for regions on
+    every contig, on the bin alone, with the range test as a condition.  A
+    row meets a region only through the bin of its start, so it is never
+    counted twice, and no contig is funnelled into one task even when the
+    regions are too many to broadcast.
     """
-    r = regions.select(
+    r = regions.where(F.col("start_pos") <= F.col("end_pos")).select(
         "region_id",
         F.col("contig").alias("r_contig"),
         F.col("start_pos").alias("r_start"),
         F.col("end_pos").alias("r_end"),
+        F.explode(
+            F.sequence(
+                F.floor(F.col("start_pos") / REGION_BIN_BP).cast("long"),
+                F.floor(F.col("end_pos") / REGION_BIN_BP).cast("long"),
+            )
+        ).alias("r_bin"),
     )
+    g = genotypes.withColumn("bin", F.floor(F.col("start_pos") / REGION_BIN_BP).cast("long"))
     inside = (F.col("start_pos") >= F.col("r_start")) & (F.col("end_pos") <= F.col("r_end"))
     named = bounded_broadcast(r.where(F.col("r_contig").isNotNull()))
     anywhere = bounded_broadcast(r.where(F.col("r_contig").isNull()))
-    by_contig = genotypes.join(named, (genotypes["contig"] == named["r_contig"]) & inside)
-    by_range = genotypes.join(anywhere, inside)
+    by_contig = g.join(named, (g["contig"] == named["r_contig"]) & (g["bin"] == named["r_bin"]) & inside)
+    by_range = g.join(anywhere, (g["bin"] == anywhere["r_bin"]) & inside)
     cols = ["region_id", *GENOTYPE_COLUMNS]
     return by_contig.select(*cols).unionByName(by_range.select(*cols))
 
