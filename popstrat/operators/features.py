@@ -8,6 +8,7 @@ block in variant order.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -99,6 +100,12 @@ def assemble_vectors(features: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def sample_vectors(cohort: DataFrame, no_call: str = "count") -> DataFrame:
-    """Dense dosage vector of every cohort sample over the kept variants."""
-    features, keys, _ = cohort_features(cohort, no_call)
+    """Dense dosage vector of every cohort sample over the kept variants.
+
+    The cohort's narrow projection is cached (spilling to disk when large)
+    for the sample count, the completeness test and the vectors, instead of
+    scanning and filtering the store three times.
+    """
+    narrow = cohort.select("sample_id", *KEY, "alleles").persist(StorageLevel.MEMORY_AND_DISK)
+    features, keys, _ = cohort_features(narrow, no_call)
     return assemble_vectors(features, keys)
