@@ -79,7 +79,7 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_records(lines: DataFrame) -> DataFrame:
-    """Record lines with their split fields, header sample names and a verdict.
+    """Record lines with their split fields, header sample names and a rejection reason.
 
     ``reason`` is null for a usable record, else one of QUARANTINE_REASONS
     (first match wins).  ``lines`` must already be free of repeated landings.

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference query."""
+"""Helpers to compare a Spark result with the rows an independent DuckDB query expects."""
 
 from __future__ import annotations
 
@@ -21,12 +21,12 @@ TABLES = (
 SQL_DIR = os.path.join(os.path.dirname(__file__), "..", "popstrat", "plans", "sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as f:
         return f.read()
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     return sorted(n[:-4] for n in os.listdir(SQL_DIR) if n.endswith(".sql"))
 
 
@@ -68,8 +68,8 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, digits: int = 6) -> None
         missing = list((b - a).elements())[:5]
         extra = list((a - b).elements())[:5]
         raise AssertionError(
-            f"{sum(a.values())} rows from Spark, {sum(b.values())} from the reference query; "
-            f"only in reference: {missing}; only in Spark: {extra}"
+            f"{sum(a.values())} rows from Spark, {sum(b.values())} from the SQL; "
+            f"only in the SQL result: {missing}; only in Spark: {extra}"
         )
 
 
