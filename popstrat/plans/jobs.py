@@ -21,7 +21,7 @@ from popstrat.operators import cohort as co
 from popstrat.operators import features as fe
 from popstrat.operators import summaries as su
 from popstrat.plans import artifacts, kmeans, reports, resume, scoring
-from popstrat.plans.training import cohort_long_features, train
+from popstrat.plans.training import cohort_long_features, cohort_variant_lists, train
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, scratch_dir
 from popstrat.sources import panel as pn
@@ -406,18 +406,23 @@ def train_to_folder(
     g = load_or_convert(spark, data_dir, store_path)
     pnl = panel(spark, data_dir)
     chosen = pn.filter_panel(pnl, pops)
-    model = train(co.select_cohort(g, chosen), pnl, k=k, max_iter=max_iter, seed=seed, no_call=no_call)
-    artifacts.save_training(model, model_dir)
+    coh = co.select_cohort(g, chosen)
+    # The variant lists come first and stay saved even when no variant is
+    # complete and the fit below refuses to run.
+    artifacts.save_variant_lists(cohort_variant_lists(coh, no_call), model_dir)
+    model = train(coh, pnl, k=k, max_iter=max_iter, seed=seed, no_call=no_call)
+    artifacts.save_model(model, model_dir)
+    artifacts.save_predictions(model.predictions, model_dir)
     if out_dir is None:
         _TRAINED[key] = model_dir
     return model_dir
 
 
-def save_variant_lists(spark, data_dir):
-    """The training run's all and missing variant lists, read back."""
-    return artifacts.load_variant_lists(spark, train_to_folder(spark, data_dir)).select(
-        "list_name", *KEY, "variant_id", "variant_hash"
-    )
+def save_variant_lists(spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, out_dir: str | None = None):
+    """Save the cohort's all-variants and missing-variants lists and read them back."""
+    model_dir = out_dir or scratch_dir(spark, "model")
+    lists = cohort_variant_lists(cohort(spark, data_dir, populations))
+    return artifacts.save_variant_lists(lists, model_dir).select("list_name", *KEY, "variant_id", "variant_hash")
 
 
 def save_model(spark, data_dir):

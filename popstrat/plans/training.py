@@ -50,6 +50,12 @@ def variant_lists(completeness: DataFrame) -> DataFrame:
     )
 
 
+def cohort_variant_lists(cohort: DataFrame, no_call: str = "count") -> DataFrame:
+    """The all-variants and missing-variants lists of a cohort (no fit needed)."""
+    n = count_samples(cohort)
+    return variant_lists(variant_completeness(cohort, n, no_call_missing=(no_call == "missing")))
+
+
 def cohort_long_features(cohort: DataFrame, no_call: str = "count", group: F.Column | None = None):
     """Long features and numbered KEYs of the complete variants of a cohort.
 
