@@ -67,8 +67,9 @@ def cohort_features(cohort: DataFrame, no_call: str = "count") -> tuple[DataFram
     n = count_samples(cohort)
     if n == 0:
         raise NoFeaturesError("the cohort has no genotype rows")
-    kept = complete_keys(cohort, n, no_call_missing=(no_call == "missing"))
-    keys = number_keys(kept)
+    # Both tables have one row per variant and are read several times.
+    kept = complete_keys(cohort, n, no_call_missing=(no_call == "missing")).persist()
+    keys = number_keys(kept).persist()
     if keys.isEmpty():
         raise NoFeaturesError("no variant has exactly one row for every cohort sample")
     features = cohort.join(keys, KEY, "inner").select(

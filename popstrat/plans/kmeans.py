@@ -199,8 +199,9 @@ def fit(
         prev = assign
         iterations += 1
 
-    dist = cut_lineage(_distances(feats, centres))
-    nearest = cut_lineage(_nearest(dist))
+    # S x k and S rows, one join away from the durable features and centres.
+    dist = _distances(feats, centres).persist()
+    nearest = _nearest(dist).persist()
     if assign is None:
         assign = nearest
     assignment = assign.select(G, S, "cluster").join(dist, [G, S, "cluster"]).select(G, S, "cluster", "sq_distance")
@@ -241,7 +242,7 @@ def renumbering(fit_result: KMeansFit) -> DataFrame:
 
 def renumbered(fit_result: KMeansFit) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(centres, predictions, mapping) with clusters numbered by smallest sample_id."""
-    mapping = cut_lineage(renumbering(fit_result))
+    mapping = renumbering(fit_result).persist()
     m = F.broadcast(mapping)  # k rows per group
     centres = fit_result.centres.join(m, [G, "cluster"]).select(G, F.col("new_cluster").alias("cluster"), FI, "value")
     # Nearest centre under the new numbers, so exact ties go to the smaller
