@@ -100,3 +100,16 @@ def test_merge_replaces_keys_and_is_idempotent(spark, scratch):
     assert got == [("S1", ("Alt", "Alt")), ("S2", ("Ref", "Ref")), ("S3", ("Ref", "Ref")), ("S3", ("Ref", "Ref"))]
     again = store.merge_deliveries(merged, lines)
     assert normalized(again.collect()) == normalized(merged.collect())
+
+
+def test_absent_store_is_converted_written_and_read_back(spark, scratch):
+    from popstrat.sources import vcf
+    from tests.test_vcf import make_lines
+
+    lines = make_lines(spark, repeat=(2,))
+    lines_path = os.path.join(scratch, "lines")
+    lines.write.parquet(lines_path)
+    path = os.path.join(scratch, "store")
+    got = store.load_or_convert(spark, path, lines_path)
+    assert store.store_state(spark, path) == "complete"
+    assert normalized(got.collect()) == normalized(vcf.convert_vcf(lines).collect())
