@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,9 +82,14 @@ def convert_vcf_store(
     written to ``quarantine_path`` when given.  Returns the store read back,
     so later steps start from Parquet rather than re-parsing the text.
     """
-    if quarantine_path is not None:
-        vcf.record_quarantine(vcf_lines).write.mode(mode).parquet(quarantine_path)
-    write_genotypes(vcf.convert_vcf(vcf_lines), path, mode)
+    # Both passes start from the deduplicated lines; keep them once.
+    lines = vcf.distinct_lines(vcf_lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if quarantine_path is not None:
+            vcf.record_quarantine(lines).write.mode(mode).parquet(quarantine_path)
+        write_genotypes(vcf.convert_vcf(lines), path, mode)
+    finally:
+        lines.unpersist()
     return read_genotypes(vcf_lines.sparkSession, path)
 
 
