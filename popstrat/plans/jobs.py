@@ -551,6 +551,32 @@ def all_pairs_separation(spark, data_dir, max_iter: int = 10, seed: int = 42):
     return reports.separation(labelled)
 
 
+def seed_stability(spark, data_dir, n_starts: int = 5, k: int = 2, max_iter: int = 10, seed: int = 42):
+    """How repeatable the training clusters are across k-means++ starts.
+
+    The default cohort is fitted ``n_starts`` times, each start a group of
+    one k-means job with its own seeded draw of initial centres.  One row
+    per start: start, cost, n_nonempty and agreement, the share of samples
+    whose cluster (numbered by smallest sample_id) equals their cluster in
+    start 0.
+    """
+    feats, _, _, _ = cohort_long_features(cohort(spark, data_dir))
+    starts = feats.drop("grp").select(
+        F.explode(F.sequence(F.lit(0), F.lit(n_starts - 1))).alias("grp"), "sample_id", "feature_index", "dosage"
+    )
+    fit = kmeans.fit(starts, k, max_iter=max_iter, seed=seed)
+    _, preds, _ = kmeans.renumbered(fit)
+    first = preds.where(F.col("grp") == 0).select("sample_id", F.col("cluster").alias("first_cluster"))
+    agreement = (
+        preds.join(bounded_broadcast(first), "sample_id")
+        .groupBy("grp")
+        .agg(F.avg((F.col("cluster") == F.col("first_cluster")).cast("double")).alias("agreement"))
+    )
+    return fit.summary.join(agreement, "grp").select(
+        F.col("grp").cast("int").alias("start"), "cost", "n_nonempty", "agreement"
+    )
+
+
 # ---------------------------------------------------------------- scoring
 
 

@@ -58,3 +58,10 @@ def test_pairs_and_super_populations(spark, small_dir):
     assert all(0.5 <= r.accuracy <= 1.0 and 0.5 <= r.purity <= 1.0 for r in pairs)
     supers = jobs.cluster_super_populations(spark, small_dir).collect()
     assert {r.cluster for r in supers} <= {0, 1, 2, 3}
+
+
+def test_seed_stability_laws(spark, small_dir):
+    rows = {r.start: r for r in jobs.seed_stability(spark, small_dir, n_starts=3).collect()}
+    assert sorted(rows) == [0, 1, 2]
+    assert rows[0].agreement == 1.0
+    assert all(0.0 <= r.agreement <= 1.0 and r.cost >= 0 and r.n_nonempty <= 2 for r in rows.values())
