@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from popstrat.operators import cohort as co
 from popstrat.operators import features as fe
 from popstrat.operators import summaries as su
 from popstrat.plans import artifacts, kmeans, reports, resume, scoring
-from popstrat.plans.training import cohort_long_features, cohort_variant_lists, train
+from popstrat.plans.training import cohort_completeness, cohort_long_features, cohort_variant_lists, train, variant_lists
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, scratch_dir
 from popstrat.sources import panel as pn
@@ -406,13 +407,18 @@ def train_to_folder(
     g = load_or_convert(spark, data_dir, store_path)
     pnl = panel(spark, data_dir)
     chosen = pn.filter_panel(pnl, pops)
-    coh = co.select_cohort(g, chosen)
+    coh = co.select_cohort(g, chosen).select("sample_id", *KEY, "alleles").persist(StorageLevel.MEMORY_AND_DISK)
     # The variant lists come first and stay saved even when no variant is
-    # complete and the fit below refuses to run.
-    artifacts.save_variant_lists(cohort_variant_lists(coh, no_call), model_dir)
-    model = train(coh, pnl, k=k, max_iter=max_iter, seed=seed, no_call=no_call)
-    artifacts.save_model(model, model_dir)
-    artifacts.save_predictions(model.predictions, model_dir)
+    # complete and the fit below refuses to run; the fit reuses the same
+    # completeness table.
+    try:
+        complete = cohort_completeness(coh, no_call)
+        artifacts.save_variant_lists(variant_lists(complete[0]), model_dir)
+        model = train(coh, pnl, k=k, max_iter=max_iter, seed=seed, no_call=no_call, completeness=complete)
+        artifacts.save_model(model, model_dir)
+        artifacts.save_predictions(model.predictions, model_dir)
+    finally:
+        coh.unpersist()
     if out_dir is None:
         _TRAINED[key] = model_dir
     return model_dir

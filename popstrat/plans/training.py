@@ -52,20 +52,30 @@ def variant_lists(completeness: DataFrame) -> DataFrame:
 
 def cohort_variant_lists(cohort: DataFrame, no_call: str = "count") -> DataFrame:
     """The all-variants and missing-variants lists of a cohort (no fit needed)."""
+    return variant_lists(cohort_completeness(cohort, no_call)[0])
+
+
+def cohort_completeness(cohort: DataFrame, no_call: str = "count") -> tuple[DataFrame, int]:
+    """(per-variant completeness, number of cohort samples), materialized once."""
     n = count_samples(cohort)
-    return variant_lists(variant_completeness(cohort, n, no_call_missing=(no_call == "missing")))
+    return cut_lineage(variant_completeness(cohort, n, no_call_missing=(no_call == "missing"))), n
 
 
-def cohort_long_features(cohort: DataFrame, no_call: str = "count", group: F.Column | None = None):
+def cohort_long_features(
+    cohort: DataFrame,
+    no_call: str = "count",
+    group: F.Column | None = None,
+    completeness: tuple[DataFrame, int] | None = None,
+):
     """Long features and numbered KEYs of the complete variants of a cohort.
 
     Returns (features, keys, completeness, n_samples); features has the
     columns grp, sample_id, feature_index, dosage as k-means expects.
+    ``completeness`` may pass in the result of ``cohort_completeness``.
     """
-    n = count_samples(cohort)
+    completeness, n = completeness or cohort_completeness(cohort, no_call)
     if n == 0:
         raise NoFeaturesError("the cohort has no genotype rows")
-    completeness = cut_lineage(variant_completeness(cohort, n, no_call_missing=(no_call == "missing")))
     keys = cut_lineage(number_keys(completeness.where("complete").select(*KEY)))
     if keys.isEmpty():
         raise NoFeaturesError("no variant has exactly one row for every cohort sample")
@@ -86,15 +96,20 @@ def train(
     seed: int = 42,
     no_call: str = "count",
     init: str = "k-means++",
+    completeness: tuple[DataFrame, int] | None = None,
 ) -> TrainedModel:
-    """Fit k-means on the cohort's dosage vectors over its complete variants."""
+    """Fit k-means on the cohort's dosage vectors over its complete variants.
+
+    ``completeness`` may pass in the result of ``cohort_completeness`` when
+    the caller has already computed it (for example to save variant lists).
+    """
     if k < 2:
         raise ValueError("k must be at least 2")
     # The cohort is read three times (sample count, completeness, features);
     # keep its narrow projection once, spilling to disk when it is large.
     narrow = cohort.select("sample_id", *KEY, "alleles").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        features, keys, completeness, _ = cohort_long_features(narrow, no_call)
+        features, keys, completeness, _ = cohort_long_features(narrow, no_call, completeness=completeness)
         result = kmeans.fit(features, k, max_iter=max_iter, seed=seed, init=init)
     finally:
         narrow.unpersist()
