@@ -88,3 +88,23 @@ def test_conversion_keeps_only_latest_delivery(spark):
 def test_allele_count_check(spark):
     got = {(r.delivery_id, r.line_no, r.alt_index): (r.reported, r.computed) for r in vcf.allele_count_check(make_lines(spark)).collect()}
     assert got == {(1, 4, 2): (2, 3)}
+
+
+def test_malformed_and_long_records_are_rejected(spark):
+    # Deliveries made up for the test: a record with too few fixed fields, one
+    # with a non-numeric POS, one with POS 0 and one with an extra sample field.
+    files = {
+        (9, "d.vcf", T0): [
+            HDR + "\tS1",
+            "6\t101\trs1\tA",
+            "6\tx\trs1\tA\tG\t5\tPASS\tAC=1\tGT\t0|1",
+            "6\t0\trs1\tA\tG\t5\tPASS\tAC=1\tGT\t0|1",
+            "6\t101\trs1\tA\tG\t5\tPASS\tAC=1\tGT\t0|1\t1|1",
+            "6\t101\trs1\tA\tG\t5\tPASS\tAC=1\tGT\t0|1",
+        ]
+    }
+    lines = make_lines(spark, files)
+    got = {r.line_no: r.reason for r in vcf.record_quarantine(lines).collect()}
+    assert got == {2: "bad_fields", 3: "bad_fields", 4: "bad_fields", 5: "extra_fields"}
+    rows = vcf.convert_vcf(lines).collect()
+    assert [(r.sample_id, r.start_pos, r.alleles) for r in rows] == [("S1", 100, ["Ref", "Alt"])]
