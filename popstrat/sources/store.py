@@ -2,9 +2,10 @@
 
 A store is a folder of Parquet files partitioned by contig and sorted by
 position within files, so contig filters prune folders and position ranges
-skip row groups.  Spark's output committer writes ``_SUCCESS`` only after
-every task has committed; that file is the completion marker.  A folder
-without it is a partial store and is refused.  A single Parquet file (as
+skip row groups.  After the data write commits, the store writes its own
+``_complete`` marker (Spark's ``_SUCCESS`` file is accepted too, but
+clusters may switch it off).  A folder with neither is a partial store and
+is refused.  A single Parquet file (as
 delivered by an upstream system) is complete by construction.
 """
 
@@ -20,7 +21,8 @@ from popstrat.schemas import GENOTYPE_COLUMNS, GENOTYPES, KEY, VCF_LINES
 from popstrat.session import is_directory, list_dir, path_exists
 from popstrat.sources import vcf
 
-COMPLETE_MARKER = "_SUCCESS"
+COMPLETE_MARKER = "_complete"
+COMMITTER_MARKER = "_SUCCESS"
 
 # Position block, in base pairs, used to spread one contig over write tasks.
 WRITE_BLOCK_BP = 1_000_000
@@ -36,7 +38,8 @@ def store_state(spark: SparkSession, path: str) -> str:
         return "absent"
     if not is_directory(spark, path):
         return "complete"
-    return "complete" if COMPLETE_MARKER in list_dir(spark, path) else "partial"
+    entries = set(list_dir(spark, path))
+    return "complete" if entries & {COMPLETE_MARKER, COMMITTER_MARKER} else "partial"
 
 
 def write_genotypes(genotypes: DataFrame, path: str, mode: str = "errorifexists") -> None:
@@ -46,7 +49,7 @@ def write_genotypes(genotypes: DataFrame, path: str, mode: str = "errorifexists"
     so a contig holding a large share of the rows is still spread over many
     tasks, and each file holds position-ordered row groups.  The
     default mode refuses to write into an existing folder; ``overwrite``
-    replaces it whole.  Spark writes ``_SUCCESS`` last, marking completion.
+    replaces it whole.  The completion marker is written last.
     """
     block = F.floor(F.col("start_pos") / F.lit(WRITE_BLOCK_BP))
     (
@@ -57,6 +60,8 @@ def write_genotypes(genotypes: DataFrame, path: str, mode: str = "errorifexists"
         .partitionBy("contig")
         .parquet(path)
     )
+    spark = genotypes.sparkSession
+    spark.createDataFrame([("genotypes",)], "store string").write.mode("overwrite").json(f"{path}/{COMPLETE_MARKER}")
 
 
 def read_genotypes(spark: SparkSession, path: str, contigs: Iterable[str] | None = None) -> DataFrame:

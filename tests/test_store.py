@@ -26,7 +26,7 @@ def test_round_trip_keeps_rows_types_and_order_of_alleles(spark, genotypes, scra
     back = store.read_genotypes(spark, path)
     assert back.schema == GENOTYPES
     assert normalized(back.collect()) == normalized(genotypes.collect())
-    assert os.path.exists(os.path.join(path, "_SUCCESS"))
+    assert os.path.exists(os.path.join(path, "_complete"))
     assert os.path.isdir(os.path.join(path, "contig=MT"))
     with pytest.raises(Exception):
         store.write_genotypes(genotypes, path)
@@ -35,7 +35,11 @@ def test_round_trip_keeps_rows_types_and_order_of_alleles(spark, genotypes, scra
 def test_partial_store_is_refused(spark, genotypes, scratch):
     path = os.path.join(scratch, "store")
     store.write_genotypes(genotypes, path)
+    # A folder whose write never finished has neither marker.
     os.remove(os.path.join(path, "_SUCCESS"))
+    for name in os.listdir(os.path.join(path, "_complete")):
+        os.remove(os.path.join(path, "_complete", name))
+    os.rmdir(os.path.join(path, "_complete"))
     assert store.store_state(spark, path) == "partial"
     with pytest.raises(store.PartialStoreError):
         store.read_genotypes(spark, path)
