@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from popstrat.llm.components import connected_components
 from popstrat.llm.ordering import stored
 from popstrat.llm.words import shingle_sets
+from popstrat.session import bounded_broadcast
 from popstrat.tables import table_path
 
 #: Shingles of documents counted together before their frequent ones are passed on.
@@ -153,8 +154,12 @@ def _comparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _compare(pairs: DataFrame, full: DataFrame) -> DataFrame:
     """``pairs`` has columns node and centre; pairs whose sets are not in ``full`` have no link and drop out."""
-    mine = full.select("node", F.col("shingles").alias("mine"))
-    its = full.select(F.col("node").alias("centre"), F.col("shingles").alias("its"))
+    pairs = stored(pairs, "pairs")
+    # Only the sets that are compared move; a list of them that is too long to broadcast is joined by shuffling.
+    compared = bounded_broadcast(pairs.select("node").union(pairs.select("centre")).distinct())
+    some = full.join(compared, "node", "left_semi")
+    mine = some.select("node", F.col("shingles").alias("mine"))
+    its = some.select(F.col("node").alias("centre"), F.col("shingles").alias("its"))
     return (
         pairs.join(mine, "node")
         .join(its, "centre")
@@ -182,16 +187,16 @@ def link_similar(docs: DataFrame) -> DataFrame:
     )
 
     # Equal sets become one node, numbered by its first doc_id where no other set has that number.
-    sets = rows.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n"), F.first("slice").alias("slice")
-    )
+    having = rows.where("n_shingles > 0")
+    sets = having.groupBy("set_id", F.col("n_shingles").alias("n")).agg(F.min("doc_id").alias("first_id"))
     shared_ids = rows.groupBy("doc_id").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a <> b")
     sets = sets.join(shared_ids.select(F.col("doc_id").alias("first_id"), "a"), "first_id", "left")
     node = F.when(F.col("first_id").isNull() | F.col("a").isNotNull(), F.col("set_id")).otherwise(F.col("first_id"))
-    sets = stored(sets.select("set_id", "first_id", node.alias("node"), "n", "slice"), "sets")
+    sets = stored(sets.select("set_id", "first_id", node.alias("node"), "n"), "sets")
 
     # Shingles that only one slice has link nothing.
-    entries = sets.select("node", "n", F.explode("slice").alias("shingle"))
+    slices = having.groupBy("set_id").agg(F.first("slice").alias("slice")).join(sets, "set_id")
+    entries = slices.select("node", "n", F.explode("slice").alias("shingle"))
     several = entries.groupBy("shingle").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("having"))
     several = several.where("having > 1").select("shingle", "first")
     entries = stored(entries.join(several, "shingle"), "shared-shingles")
@@ -199,12 +204,13 @@ def link_similar(docs: DataFrame) -> DataFrame:
 
     # Whole sets, of those only that share enough to link at all.
     able = entries.groupBy("node", "n").count().where(F.col("count") >= needed).select("node")
-    wanted = stored(sets.drop("slice").join(able, "node", "left_semi"), "wanted")
-    ids = wanted.select(F.col("first_id").alias("of_doc")).distinct()
+    wanted = stored(sets.join(able, "node", "left_semi"), "wanted")
+    ids = bounded_broadcast(wanted.select(F.col("first_id").alias("of_doc")).distinct())
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["of_doc"]), "left_semi")
     full = texts.mapInArrow(_full_sets, "of_set long, shingles binary")
+    full = full.groupBy("of_set").agg(F.first("shingles").alias("shingles"))
     full = full.join(wanted.select(F.col("set_id").alias("of_set"), "node"), "of_set").select("node", "shingles")
-    full = stored(full.dropDuplicates(["node"]), "full-sets")
+    full = stored(full, "full-sets")
 
     # Groups: each set joins the earliest set of most of its shingles, if they are similar.
     best = (
