@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.llm.components import connected_components
@@ -39,7 +39,7 @@ COUNTED_TOGETHER = 4_000_000
 FREQUENT_DOCUMENTS = 100
 FREQUENT_SHINGLES = 1_000_000
 #: One more shared shingle is asked of slices for so many in the set.
-SLACK = 32
+SLACK = 16
 TEXTS_AT_ONCE = 256
 
 
@@ -132,28 +132,40 @@ def _comparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         rows = []
-        for node, centre, a, b in zip(*batch.columns, strict=True):
+        for node, centre, a, b, at_least in zip(*batch.columns, strict=True):
             mine, its = (np.frombuffer(s.as_buffer(), np.uint64) for s in (a, b))
             common = np.intersect1d(mine, its, assume_unique=True)
             union = len(mine) + len(its) - len(common)
-            percent = 100 * len(common) / union
+            if 100 * len(common) < at_least.as_py() * union:
+                continue
             added = np.setdiff1d(mine, common, assume_unique=True)
             lacking = ~np.setdiff1d(its, common, assume_unique=True)
             enough = len(lacking) - (8 * len(added) + 10 * len(lacking)) // 18
             linked = 100 * len(common) >= 80 * union
-            marks = np.concatenate([added, lacking[:enough]]).view(np.int64) if percent >= 40 else None
-            probes = np.concatenate([added, lacking]).view(np.int64) if percent >= 40 and not linked else None
-            rows.append((node.as_py(), centre.as_py(), linked, percent, marks, probes))
-        columns = list(zip(*rows, strict=True)) or [()] * 6
-        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            marks = np.concatenate([added, lacking[:enough]]).view(np.int64)
+            probes = None if linked else np.concatenate([added, lacking]).view(np.int64)
+            rows.append((node.as_py(), centre.as_py(), linked, marks, probes))
+        columns = list(zip(*rows, strict=True)) or [()] * 5
+        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         yield pa.record_batch(
             [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-            ["node", "centre", "linked", "percent", "marks", "probes"],
+            ["node", "centre", "linked", "marks", "probes"],
         )
 
 
-def _compare(pairs: DataFrame, full: DataFrame) -> DataFrame:
-    """``pairs`` has columns node and centre; pairs whose sets are not in ``full`` have no link and drop out."""
+def _compare(pairs: DataFrame, full: DataFrame, at_least: int | Column) -> DataFrame:
+    """Compare (node, centre) pairs and keep those at least so many percent similar.
+
+    A pair whose sizes rule that out, or whose sets are not in ``full``, drops out unread.
+    """
+    sizes = full.select("node", F.octet_length("shingles").alias("size"))
+    pairs = (
+        pairs.select("node", "centre", (F.lit(at_least) if isinstance(at_least, int) else at_least).alias("at_least"))
+        .join(sizes, "node")
+        .join(sizes.select(F.col("node").alias("centre"), F.col("size").alias("its_size")), "centre")
+        .where(100 * F.least("size", "its_size") >= F.col("at_least") * F.greatest("size", "its_size"))
+        .select("node", "centre", "at_least")
+    )
     pairs = stored(pairs, "pairs")
     # Only the sets that are compared move; a list of them that is too long to broadcast is joined by shuffling.
     compared = bounded_broadcast(pairs.select("node").union(pairs.select("centre")).distinct())
@@ -163,11 +175,8 @@ def _compare(pairs: DataFrame, full: DataFrame) -> DataFrame:
     return (
         pairs.join(mine, "node")
         .join(its, "centre")
-        .select("node", "centre", "mine", "its")
-        .mapInArrow(
-            _comparing,
-            "node long, centre long, linked boolean, percent double, marks array<long>, probes array<long>",
-        )
+        .select("node", "centre", "mine", "its", "at_least")
+        .mapInArrow(_comparing, "node long, centre long, linked boolean, marks array<long>, probes array<long>")
     )
 
 
@@ -221,24 +230,28 @@ def link_similar(docs: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("centre"))
     )
-    members = stored(_compare(best, full).where("percent >= 60"), "members")
+    members = stored(_compare(best, full, 60), "members")
     homes = sets.select("node").join(members.select("node", "centre"), "node", "left")
     homes = homes.select("node", F.coalesce("centre", "node").alias("home"))
-    sizes = homes.groupBy("home").agg(F.count(F.lit(1)).alias("size"))
+    # A group's size counts its centre, which may itself be at home in another group.
+    followers = members.groupBy(F.col("centre").alias("home")).agg(F.count(F.lit(1)).alias("followers"))
 
     # The matrix, and the sets that share enough with another group.  Of two groups the smaller one asks.
-    placed = entries.select("shingle", "node", "n").join(homes, "node").join(sizes, "home")
-    placed = stored(placed.join(able, "node", "left_semi"), "placed")
+    placed = entries.select("shingle", "node", "n").join(homes.join(able, "node", "left_semi"), "node")
+    placed = placed.join(bounded_broadcast(followers), "home", "left")
+    placed = placed.withColumn("size", F.coalesce("followers", F.lit(0)) + 1).drop("followers")
+    placed = stored(placed, "placed")
     matrix = placed.select("shingle", F.col("home").alias("centre"), F.col("size").alias("of")).distinct()
     asking = (F.col("size") < F.col("of")) | ((F.col("size") == F.col("of")) & (F.col("home") < F.col("centre")))
     opened = (
         placed.join(matrix, "shingle")
         .where(asking)
-        .groupBy("node", "n", "centre")
+        .groupBy("node", "n", "centre", "of")
         .count()
         .where((F.col("count") >= needed) & (F.col("node") != F.col("centre")))
     )
-    visitors = stored(_compare(opened.select("node", "centre"), full).where("percent >= 40"), "visitors")
+    # A lone centre must link itself; members of a group may be up to 40 % away from theirs.
+    visitors = stored(_compare(opened, full, F.when(F.col("of") == 1, 80).otherwise(40)), "visitors")
 
     # Inside a group, sets that do not link to the centre look for others with the same differences.
     inside = members.union(visitors)
@@ -247,7 +260,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     pairs = marks.join(probes, ["centre", "mark"]).where("node <> other")
     pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct()
     links = inside.where("linked").select("node", "centre").union(
-        _compare(pairs, full).where("linked").select("node", "centre")
+        _compare(pairs, full, 80).select("node", "centre")
     )
 
     reached = sets.select("set_id", "node", "first_id").join(connected_components(links), "node", "left")
