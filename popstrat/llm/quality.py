@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from popstrat.llm.ordering import stored
 from popstrat.tables import table_path
 
 MIN_WORDS = 50
@@ -17,7 +18,7 @@ LINE_DOCUMENTS = 10
 #: A document is rejected when removed lines held more than this share of its words.
 MAX_LOST_SHARE = 0.5
 
-WORD = r"[^\x20\x09-\x0D]+"
+BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 
@@ -27,36 +28,52 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _words(text: Column) -> Column:
+    """Words of a text; one empty string when it has none."""
+    return F.split(F.btrim(text, F.lit(SPACES)), BETWEEN_WORDS)
+
+
+#: Bits of a sorted window that hold its place in the text; the others hold a part of its hash.
+PLACE_BITS = 24
+
+
 def _words_in_repeated_windows(words: Column) -> Column:
     """Number of words inside 3-word windows that the text holds twice or more."""
-    windows = F.when(
-        F.size(words) > 3,
-        F.transform(
-            F.sequence(F.lit(0), F.size(words) - 3),
-            lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i")),
-        ),
+    hashes = F.transform(
+        F.sequence(F.lit(0), F.size(words) - 3),
+        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
     )
+    place = lambda window: window.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+
+    def starts(windows: Column) -> Column:
+        """Places of the windows that come more than once; most texts have none and are not sorted."""
+        packed = F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(-(1 << PLACE_BITS))).bitwiseOR(i.cast("long")))
+        return F.when(
+            F.size(F.array_distinct(windows)) < F.size(windows),
+            _let(F.sort_array(packed), lambda ordered: repeated(windows, ordered)),
+        )
 
-    def repeated(w: Column) -> Column:
-        # Equal windows are neighbours once sorted.
-        same = lambda k, other: F.get(w, k)["h"].eqNullSafe(F.get(w, other)["h"])
-        marked = F.transform(
-            F.sequence(F.lit(0), F.size(w) - 1),
-            lambda k: F.when(same(k, k + 1) | ((k > 0) & same(k, F.greatest(k - 1, F.lit(0)))), F.get(w, k)["i"]),
+    def repeated(windows: Column, ordered: Column) -> Column:
+        # Equal windows are neighbours; where only a part of their hashes is equal, the whole ones tell.
+        following = F.slice(ordered, 2, F.size(ordered))
+        same = F.zip_with(ordered, following, lambda a, b: F.get(windows, place(a)) == F.get(windows, place(b)))
+        mine = lambda same: F.filter(
+            ordered, lambda _, k: F.get(same, k) | ((k > 0) & F.get(same, F.greatest(k - 1, F.lit(0))))
         )
-        return F.array_sort(F.filter(marked, lambda i: i.isNotNull()))
+        return F.sort_array(F.transform(_let(same, mine), place))
 
     def covered(starts: Column) -> Column:
-        gap = lambda k: F.coalesce(F.least(F.get(starts, k + 1) - F.get(starts, k), F.lit(3)), F.lit(3))
-        every = F.sequence(F.lit(0), F.size(starts) - 1)
-        return F.when(F.size(starts) > 0, F.aggregate(every, F.lit(0), lambda total, k: total + gap(k)))
+        following = F.slice(starts, 2, F.size(starts))
+        gaps = F.zip_with(starts, following, lambda a, b: F.least(F.coalesce(b - a, F.lit(3)), F.lit(3)))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
-    return F.coalesce(_let(_let(F.array_sort(windows), repeated), covered), F.lit(0))
+    count = _let(_let(hashes, starts), covered)
+    return F.when(F.size(words) > 3, F.coalesce(count, F.lit(0))).otherwise(0)
 
 
 def _line_id(line: Column) -> Column:
     """Hash of a line without regard to case and spacing; null for a line without words."""
-    plain = F.trim(F.regexp_replace(F.lower(line), r"[\x20\x09-\x0D]+", " "))
+    plain = F.trim(F.regexp_replace(F.lower(line), BETWEEN_WORDS, " "))
     return F.when(plain != "", F.xxhash64(plain))
 
 
@@ -69,25 +86,20 @@ def measure(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     without = lambda chars: F.length(text) - F.length(F.translate(text, chars, ""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, SPACES, "") != "")
-    words = F.regexp_extract_all(text, F.lit(f"({WORD})"))
-    counts = _let(words, lambda w: F.struct(F.size(w).alias("n"), _words_in_repeated_windows(w).alias("repeated")))
-    return (
-        docs.withColumn("_counts", counts)
-        .withColumns(
-            {
-                "n_words": F.col("_counts.n").cast("long"),
-                "word_chars": (F.length(text) - without(SPACES)).cast("long"),
-                "n_symbols": without(SYMBOLS).cast("long"),
-                "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-                "n_repeat_words": F.col("_counts.repeated").cast("long"),
-            }
-        )
-        .withColumn(
-            "base_failed",
-            (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),
-        )
-        .drop("_counts")
+    n = lambda words: F.when(F.get(words, F.lit(0)) == "", 0).otherwise(F.size(words))
+    measures = F.transform(
+        F.array(_words(text)),
+        lambda words: F.struct(
+            n(words).cast("long").alias("n_words"),
+            (F.length(text) - without(SPACES)).cast("long").alias("word_chars"),
+            without(SYMBOLS).cast("long").alias("n_symbols"),
+            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            _words_in_repeated_windows(words).cast("long").alias("n_repeat_words"),
+        ),
     )
+    # A generator works its columns out once, however often they are used; an outer one gets no filter that repeats it.
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    return docs.select("*", F.inline_outer(measures)).withColumn("base_failed", failed)
 
 
 def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS) -> DataFrame:
@@ -98,17 +110,18 @@ def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int =
     as one document, so copies do not make their own lines common.
     """
     text = F.coalesce("text", F.lit(""))
-    n_words = lambda line: F.size(F.regexp_extract_all(line, F.lit(f"({WORD})")))
-    ids = F.transform(F.split(text, "\n"), lambda line: F.struct(_line_id(line).alias("id"), n_words(line).alias("words")))
-    lines = docs.select("source", F.xxhash64(text).alias("text_id"), F.explode(ids).alias("line")).select(
+    ids = F.transform(
+        F.split(text, "\n"), lambda line: F.struct(_line_id(line).alias("id"), F.size(_words(line)).alias("words"))
+    )
+    lines = docs.select("source", F.xxhash64(text).alias("text_id"), F.explode_outer(ids).alias("line")).select(
         "source", "text_id", F.col("line.id").alias("line_id"), F.col("line.words").alias("words")
     )
-    lines = lines.where(F.col("line_id").isNotNull())
+    lines = stored(lines.where(F.col("line_id").isNotNull()), "lines")
 
     having = lines.select("source", "line_id", "text_id").distinct().groupBy("source", "line_id").agg(
         F.count(F.lit(1)).alias("having")
     )
-    hosts = docs.select(F.col("source").alias("host"), F.xxhash64(text).alias("text_id")).distinct().groupBy("host").agg(
+    hosts = lines.select(F.col("source").alias("host"), "text_id").distinct().groupBy("host").agg(
         F.count(F.lit(1)).alias("all")
     )
     common = (
