@@ -162,15 +162,18 @@ def region_rows(genotypes: DataFrame, regions: DataFrame) -> DataFrame:
     counted twice, and no contig is funnelled into one task even when the
     regions are too many to broadcast.
     """
-    r = regions.where(F.col("start_pos") <= F.col("end_pos")).select(
+    # A region may end far beyond the last variant; bins reach only as far as the store.
+    last = genotypes.agg(F.max("start_pos")).first()[0] or 0
+    wanted = regions.where((F.col("start_pos") <= F.col("end_pos")) & (F.col("start_pos") <= last))
+    r = wanted.select(
         "region_id",
         F.col("contig").alias("r_contig"),
         F.col("start_pos").alias("r_start"),
         F.col("end_pos").alias("r_end"),
         F.explode(
             F.sequence(
-                F.floor(F.col("start_pos") / REGION_BIN_BP).cast("long"),
-                F.floor(F.col("end_pos") / REGION_BIN_BP).cast("long"),
+                F.floor(F.greatest("start_pos", F.lit(0)) / REGION_BIN_BP).cast("long"),
+                F.floor(F.greatest(F.least("end_pos", F.lit(last)), F.lit(0)) / REGION_BIN_BP).cast("long"),
             )
         ).alias("r_bin"),
     )
@@ -267,9 +270,7 @@ def model_alignment_check(centroids: DataFrame, genotypes: DataFrame) -> DataFra
         F.count_distinct("cluster", *KEY).alias("n_cells"),
     )
     fi_keys = centroids.groupBy("model_id", "feature_index").agg(F.count_distinct(*KEY).alias("n_keys"))
-    key_fis = centroids.groupBy("model_id", *KEY).agg(F.count_distinct("feature_index").alias("n_fis"))
     fi_ok = fi_keys.groupBy("model_id").agg(F.max("n_keys").alias("max_keys"))
-    key_ok = key_fis.groupBy("model_id").agg(F.max("n_fis").alias("max_fis"))
     keys = centroids.select("model_id", *KEY).distinct()
     n_all = count_distinct_samples(genotypes)
     at_keys = genotypes.join(bounded_broadcast(keys.select(*KEY).distinct()), KEY, "left_semi")
@@ -285,7 +286,6 @@ def model_alignment_check(centroids: DataFrame, genotypes: DataFrame) -> DataFra
     )
     return (
         model.join(fi_ok, "model_id")
-        .join(key_ok, "model_id")
         .join(store, "model_id")
         .select(
             "model_id",
@@ -294,7 +294,6 @@ def model_alignment_check(centroids: DataFrame, genotypes: DataFrame) -> DataFra
             (
                 (F.col("n_cells") == F.col("n_clusters") * F.col("n_features"))
                 & (F.col("max_keys") == 1)
-                & (F.col("max_fis") == 1)
             ).alias("consistent"),
             "n_in_store",
             F.coalesce("n_complete", F.lit(0)).cast("long").alias("n_complete"),

@@ -24,7 +24,7 @@ from popstrat.operators import summaries as su
 from popstrat.plans import artifacts, kmeans, reports, resume, scoring
 from popstrat.plans.training import cohort_completeness, cohort_long_features, cohort_variant_lists, train, variant_lists
 from popstrat.schemas import KEY
-from popstrat.session import bounded_broadcast, scratch_dir
+from popstrat.session import bounded_broadcast, files_state, scratch_dir
 from popstrat.sources import panel as pn
 from popstrat.sources import store, vcf
 from popstrat.streaming import scoring as stream_scoring
@@ -107,28 +107,22 @@ def extract_region(spark, data_dir, lo: int = 30000, hi: int = 730000, contig: s
 def extract_regions_batch(spark, data_dir, out_dir: str | None = None):
     """Extract every region of interest into its own store in one pass.
 
-    Rows are tagged with each containing region and written partitioned by
-    region_id; regions without rows get an empty store folder too.
+    Each region gets a complete store in ``region_id=<id>``, also one without
+    rows.  The list of regions is short and fixed.
     """
     out = out_dir or scratch_dir(spark, "regions")
     regions = read_table(spark, data_dir, "regions_of_interest")
-    tagged = su.region_rows(genotypes(spark, data_dir), regions).select(
-        "region_id", "sample_id", *KEY, "alt", "alleles"
+    tagged = su.region_rows(genotypes(spark, data_dir), regions)
+    (
+        tagged.hint("rebalance", "region_id", "contig")
+        .sortWithinPartitions("region_id", *KEY)
+        .write.mode("errorifexists")
+        .partitionBy("region_id", "contig")
+        .parquet(out)
     )
-    tagged.repartition("region_id", "contig", "start_pos").write.mode("errorifexists").partitionBy(
-        "region_id"
-    ).parquet(out)
-    written = tagged.sparkSession.read.schema(
-        "sample_id string, contig string, start_pos long, end_pos long, alt string, "
-        "alleles array<string>, region_id long"
-    ).parquet(out)
-    empty_schema = written.drop("region_id").schema
-    present = {r.region_id for r in written.select("region_id").distinct().collect()}
-    for r in regions.select("region_id").collect():
-        if r.region_id not in present:
-            spark.createDataFrame([], empty_schema).write.mode("errorifexists").parquet(
-                f"{out}/region_id={r.region_id}"
-            )
+    for r in regions.select("region_id").distinct().collect():
+        store.mark_complete(spark, f"{out}/region_id={r.region_id}")
+    written = spark.read.schema(tagged.schema).parquet(out)
     return written.select("region_id", "sample_id", *KEY, "alt", "alleles")
 
 
@@ -398,9 +392,11 @@ def train_to_folder(
     out_dir: str | None = None,
     store_path: str | None = None,
 ) -> str:
-    """Run the training job once per session and inputs; return its model folder."""
+    """Run the training job once per session and state of the inputs; return its model folder."""
     pops = tuple(populations)
-    key = (spark.sparkContext.applicationId, data_dir, pops, k, max_iter, seed, no_call, store_path)
+    inputs = [table_path(data_dir, t) for t in ("genotypes", "panel_lines", "vcf_lines")] + [store_path] * bool(store_path)
+    state = tuple(files_state(spark, path) for path in inputs)
+    key = (spark.sparkContext.applicationId, data_dir, pops, k, max_iter, seed, no_call, store_path, state)
     if out_dir is None and key in _TRAINED:
         return _TRAINED[key]
     model_dir = out_dir or scratch_dir(spark, "model")
@@ -450,16 +446,22 @@ def assign_clusters(spark, data_dir):
     return save_predictions(spark, data_dir)
 
 
-def cluster_report(spark, data_dir, k: int = 2):
-    return reports.cluster_report(save_predictions(spark, data_dir), k)
+def _trained(spark, data_dir, k: int, model_dir: str | None) -> tuple[DataFrame, int]:
+    """Predictions of a saved model, or of one trained with k clusters, and the model's own k."""
+    model_dir = model_dir or train_to_folder(spark, data_dir, k=k)
+    return artifacts.load_predictions(spark, model_dir), int(artifacts.load_params(spark, model_dir)["k"])
 
 
-def confusion_matrix(spark, data_dir, k: int = 2):
-    return reports.confusion_matrix(save_predictions(spark, data_dir), k)
+def cluster_report(spark, data_dir, k: int = 2, model_dir: str | None = None):
+    return reports.cluster_report(*_trained(spark, data_dir, k, model_dir))
 
 
-def dominant_cluster(spark, data_dir, k: int = 2):
-    return reports.dominant_cluster(reports.confusion_matrix(save_predictions(spark, data_dir), k))
+def confusion_matrix(spark, data_dir, k: int = 2, model_dir: str | None = None):
+    return reports.confusion_matrix(*_trained(spark, data_dir, k, model_dir))
+
+
+def dominant_cluster(spark, data_dir, k: int = 2, model_dir: str | None = None):
+    return reports.dominant_cluster(reports.confusion_matrix(*_trained(spark, data_dir, k, model_dir)))
 
 
 def preview_predictions(spark, data_dir, n: int = 10):
@@ -477,15 +479,22 @@ def kmeans_fixed_start(spark, data_dir, k: int = 2, max_iter: int = 10):
     return fit.assignment.select("sample_id", "cluster", "sq_distance")
 
 
-def kmeans_cost_sweep(spark, data_dir, ks: Iterable[int] = (2, 3, 4, 5, 6), max_iter: int = 10, seed: int = 42):
-    """Cost of a seeded fit for each k, all fitted together as groups of one job."""
+def kmeans_cost_sweep_fixed_start(spark, data_dir, ks: Iterable[int] = (2, 3, 4, 5, 6), max_iter: int = 10):
+    """Cost for each k from fixed starting centres, the first k samples, so that it never varies."""
+    return kmeans_cost_sweep(spark, data_dir, ks, max_iter, init="first")
+
+
+def kmeans_cost_sweep(
+    spark, data_dir, ks: Iterable[int] = (2, 3, 4, 5, 6), max_iter: int = 10, seed: int = 42, init: str = "k-means++"
+):
+    """Cost of a fit for each k, all fitted together as groups of one job."""
     ks = list(ks)
     feats, _, _, _ = cohort_long_features(cohort(spark, data_dir))
     kdf = spark.createDataFrame([(k,) for k in ks], "k int")
     replicated = feats.drop("grp").select(
         F.explode(F.array(*[F.lit(k) for k in ks])).alias("grp"), "sample_id", "feature_index", "dosage"
     )
-    fit = kmeans.fit(replicated, kdf.select(F.col("k").alias("grp"), "k"), max_iter=max_iter, seed=seed)
+    fit = kmeans.fit(replicated, kdf.select(F.col("k").alias("grp"), "k"), max_iter=max_iter, seed=seed, init=init)
     return fit.summary.select(F.col("k").cast("int").alias("k"), "cost", "n_nonempty")
 
 
@@ -510,7 +519,8 @@ def all_pairs_separation(spark, data_dir, max_iter: int = 10, seed: int = 42):
     fitted together as groups of one k-means job.  Columns population_a,
     population_b, n_a, n_b, accuracy (share of samples in their
     population's cluster under the better of the two matchings) and purity
-    (share in their cluster's majority population).
+    (share in their cluster's majority population), both null for a pair
+    without a complete variant.
     """
     pnl = panel(spark, data_dir)
     pops = pnl.select("population").distinct()
@@ -554,7 +564,23 @@ def all_pairs_separation(spark, data_dir, max_iter: int = 10, seed: int = 42):
     fit = kmeans.fit(feats, 2, max_iter=max_iter, seed=seed)
     _, preds, _ = kmeans.renumbered(fit)
     labelled = preds.join(bounded_broadcast(membership.select("grp", "sample_id", "population")), ["grp", "sample_id"])
-    return reports.separation(labelled)
+    # A pair without a complete variant has no fit, but its row stays.
+    measured = reports.separation(labelled).select("population_a", "population_b", "accuracy", "purity")
+    size_of = lambda side, n: pop_size.select(F.col("population").alias(side), F.col("n_pop").alias(n))
+    return (
+        pairs.select(F.col("pa").alias("population_a"), F.col("pb").alias("population_b"))
+        .join(size_of("population_a", "n_a"), "population_a", "left")
+        .join(size_of("population_b", "n_b"), "population_b", "left")
+        .join(measured, ["population_a", "population_b"], "left")
+        .select(
+            "population_a",
+            "population_b",
+            F.coalesce("n_a", F.lit(0)).alias("n_a"),
+            F.coalesce("n_b", F.lit(0)).alias("n_b"),
+            "accuracy",
+            "purity",
+        )
+    )
 
 
 def seed_stability(spark, data_dir, n_starts: int = 5, k: int = 2, max_iter: int = 10, seed: int = 42):
@@ -623,6 +649,11 @@ def score_requests_batch(spark, data_dir):
     )
 
 
+def score_requests_by_model(spark, data_dir):
+    """How many requests each model got on each day (UTC), and which shares were placed or refused."""
+    return scoring.requests_by_model(score_requests_batch(spark, data_dir), request_dedup(spark, data_dir))
+
+
 def stream_scoring_requests(spark, data_dir, out_dir: str | None = None):
     """Answer the request feed as a stream (restartable) and return all answers."""
     root = out_dir or scratch_dir(spark, "answers")

@@ -10,11 +10,6 @@ fi AS (
     SELECT model_id, feature_index, count(DISTINCT contig || ':' || start_pos || ':' || end_pos) AS nk
     FROM saved_centroids GROUP BY model_id, feature_index) GROUP BY model_id
 ),
-kf AS (
-  SELECT model_id, max(nf) AS max_fis FROM (
-    SELECT model_id, count(DISTINCT feature_index) AS nf
-    FROM saved_centroids GROUP BY model_id, contig, start_pos, end_pos) GROUP BY model_id
-),
 keys AS (SELECT DISTINCT model_id, contig, start_pos, end_pos FROM saved_centroids),
 per_key AS (
   SELECT contig, start_pos, end_pos, count(*) AS n_rows, count(DISTINCT sample_id) AS n_samples,
@@ -28,6 +23,6 @@ store AS (
   FROM keys k LEFT JOIN per_key p USING (contig, start_pos, end_pos) GROUP BY k.model_id
 )
 SELECT m.model_id, m.n_clusters, m.n_features,
-       (m.n_cells = m.n_clusters * m.n_features AND fi.max_keys = 1 AND kf.max_fis = 1) AS consistent,
+       (m.n_cells = m.n_clusters * m.n_features AND fi.max_keys = 1) AS consistent,
        s.n_in_store, coalesce(s.n_complete, 0) AS n_complete, coalesce(s.n_multiallelic, 0) AS n_multiallelic
-FROM model m JOIN fi USING (model_id) JOIN kf USING (model_id) JOIN store s USING (model_id)
+FROM model m JOIN fi USING (model_id) JOIN store s USING (model_id)

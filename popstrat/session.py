@@ -105,6 +105,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def files_state(spark: SparkSession, path: str) -> tuple | None:
+    """Changes whenever a file under ``path`` is added, removed or rewritten; null when nothing is there.
+
+    Spark lists the files; their content is not read.
+    """
+    if not path_exists(spark, path):
+        return None
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

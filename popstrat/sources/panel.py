@@ -54,11 +54,10 @@ def read_panel(panel_lines: DataFrame, file_name: str = "cohort_all.panel") -> D
     rows = parse_panel_lines(panel_lines.where(F.col("file_name") == file_name))
     per_sample = rows.groupBy("sample_id").agg(
         F.count_distinct("population").alias("n_populations"),
-        F.min("population").alias("population"),
-        F.min("super_population").alias("super_population"),
-        F.min("platforms").alias("platforms"),
+        F.min(F.struct("population", "super_population", "platforms")).alias("row"),
     )
-    checked = F.when(
+    # A condition is never pruned, so even a bare count() fails.
+    single = F.when(
         F.col("n_populations") > 1,
         F.raise_error(
             F.concat(
@@ -67,10 +66,8 @@ def read_panel(panel_lines: DataFrame, file_name: str = "cohort_all.panel") -> D
                 F.lit(" is listed with two different populations"),
             )
         ),
-    ).otherwise(F.col("population"))
-    return per_sample.select(
-        "sample_id", checked.cast("string").alias("population"), "super_population", "platforms"
-    )
+    ).otherwise(F.lit("yes"))
+    return per_sample.where(single == "yes").select("sample_id", "row.*")
 
 
 def filter_panel(panel: DataFrame, populations: Iterable[str] | None = None, condition: Column | None = None) -> DataFrame:

@@ -45,23 +45,29 @@ def store_state(spark: SparkSession, path: str) -> str:
 def write_genotypes(genotypes: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write genotype rows as a store partitioned by contig.
 
-    Rows are hash-clustered by contig and position block before the write,
-    so a contig holding a large share of the rows is still spread over many
-    tasks, and each file holds position-ordered row groups.  The
+    Rows are clustered by contig and position block before the write, and
+    adaptive execution splits a block that is too large for one task.  Each
+    file holds position-ordered row groups.  The
     default mode refuses to write into an existing folder; ``overwrite``
     replaces it whole.  The completion marker is written last.
     """
     block = F.floor(F.col("start_pos") / F.lit(WRITE_BLOCK_BP))
     (
-        genotypes.select(*GENOTYPE_COLUMNS)
-        .repartition("contig", block)
+        genotypes.select(*GENOTYPE_COLUMNS, block.alias("block"))
+        .hint("rebalance", "contig", "block")
         .sortWithinPartitions(*KEY)
+        .drop("block")
         .write.mode(mode)
         .partitionBy("contig")
         .parquet(path)
     )
-    spark = genotypes.sparkSession
-    spark.createDataFrame([("genotypes",)], "store string").write.mode("overwrite").json(f"{path}/{COMPLETE_MARKER}")
+    mark_complete(genotypes.sparkSession, path)
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Put the completion marker into a store folder, which is made if it has no rows."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{COMPLETE_MARKER}")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(marker, True).close()
 
 
 def read_genotypes(spark: SparkSession, path: str, contigs: Iterable[str] | None = None) -> DataFrame:
@@ -101,6 +107,8 @@ def convert_vcf_store(
 def load_or_convert(spark: SparkSession, store_path: str, vcf_path: str) -> DataFrame:
     """Reuse a completed store; otherwise convert the VCF lines, write, read back.
 
+    Converting puts rejected lines beside the store, in ``<store_path>-quarantine``.
+
     A partial store raises: it may be a concurrent or crashed write, and
     silently converting over it could lose data.
     """
@@ -110,7 +118,7 @@ def load_or_convert(spark: SparkSession, store_path: str, vcf_path: str) -> Data
     if state == "partial":
         raise PartialStoreError(f"genotype store {store_path} has no completion marker")
     lines = spark.read.schema(VCF_LINES).parquet(vcf_path)
-    return convert_vcf_store(lines, store_path)
+    return convert_vcf_store(lines, store_path, quarantine_path=f"{store_path.rstrip('/')}-quarantine")
 
 
 def filter_region(genotypes: DataFrame, lo: int, hi: int, contig: str | None = None) -> DataFrame:

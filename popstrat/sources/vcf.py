@@ -110,13 +110,19 @@ def record_quarantine(vcf_lines: DataFrame) -> DataFrame:
     )
 
 
+def _first_values(keys: Column, values: Column) -> Column:
+    """Map of keys to values; of a repeated key the first value counts."""
+    entries = F.zip_with(keys, values, lambda k, v: F.struct(k.alias("key"), v.alias("value")))
+    return F.map_from_entries(F.filter(entries, lambda e, i: F.array_position(keys, e["key"]) == i + 1))
+
+
 def _site_columns() -> list[Column]:
     f = F.col("f")
     start = try_cast(F.get(f, 1), "bigint") - 1
     ref = F.get(f, 3)
     info_items = F.when(F.get(f, 7) == ".", F.array().cast("array<string>")).otherwise(F.split(F.get(f, 7), ";"))
     info_items = F.filter(info_items, lambda x: x != "")
-    info = F.map_from_arrays(
+    info = _first_values(
         F.transform(info_items, lambda x: F.split(x, "=", 2)[0]),
         F.transform(info_items, lambda x: F.get(F.split(x, "=", 2), 1)),
     )
@@ -165,7 +171,7 @@ def read_vcf(vcf_lines: DataFrame, latest_only: bool = False) -> DataFrame:
         n = F.least(F.size(vals), F.size("format"))
         return F.struct(
             name.alias("sample_id"),
-            F.map_from_arrays(F.slice("format", 1, n), F.slice(vals, 1, n)).alias("fields"),
+            _first_values(F.slice("format", 1, n), F.slice(vals, 1, n)).alias("fields"),
         )
 
     calls = F.zip_with("sample_names", "sample_fields", call)

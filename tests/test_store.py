@@ -37,9 +37,7 @@ def test_partial_store_is_refused(spark, genotypes, scratch):
     store.write_genotypes(genotypes, path)
     # A folder whose write never finished has neither marker.
     os.remove(os.path.join(path, "_SUCCESS"))
-    for name in os.listdir(os.path.join(path, "_complete")):
-        os.remove(os.path.join(path, "_complete", name))
-    os.rmdir(os.path.join(path, "_complete"))
+    os.remove(os.path.join(path, "_complete"))
     assert store.store_state(spark, path) == "partial"
     with pytest.raises(store.PartialStoreError):
         store.read_genotypes(spark, path)
