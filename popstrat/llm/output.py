@@ -46,6 +46,7 @@ def tokenizing(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], I
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, earlier = token_ids(path), 0
         end = np.array([end_id], "<u4")
+        last, last_ids = "", end  # copies often follow each other
 
         def batch(docs: list, ids: list[np.ndarray]) -> pa.RecordBatch:
             nonlocal earlier
@@ -64,9 +65,12 @@ def tokenizing(path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], I
         for given in batches:
             docs, ids, held = [], [], 0
             for doc_id, text in zip(given.column(0), given.column(1), strict=True):
+                text = text.as_py() or ""
+                if text != last:
+                    last, last_ids = text, np.concatenate([tokenizer.encode(text), end])
                 docs.append(doc_id.as_py())
-                ids.append(np.concatenate([tokenizer.encode(text.as_py() or ""), end]))
-                held += len(ids[-1])
+                ids.append(last_ids)
+                held += len(last_ids)
                 if held >= BATCH_IDS:
                     yield batch(docs, ids)
                     docs, ids, held = [], [], 0

@@ -52,6 +52,7 @@ class TokenIds:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model  # each access makes a new object
         self.kept = _Kept(self._word)
         # Words of Latin letters go straight to the model, spelt in its bytes, where that makes no difference.
         spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -66,7 +67,7 @@ class TokenIds:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _plain(self, word: str) -> bytes:
-        return _packed([token.id for token in self.tokenizer.model.tokenize(word.lower().translate(self.spelt))])
+        return _packed([token.id for token in self.model.tokenize(word.lower().translate(self.spelt))])
 
     def _word(self, word: str) -> bytes:
         if self.plain and word and "İ" not in word:
