@@ -400,8 +400,14 @@ def train_to_folder(
     if out_dir is None and key in _TRAINED:
         return _TRAINED[key]
     model_dir = out_dir or scratch_dir(spark, "model")
-    g = load_or_convert(spark, data_dir, store_path)
-    pnl = panel(spark, data_dir)
+    _save_training(load_or_convert(spark, data_dir, store_path), panel(spark, data_dir), pops, k, max_iter, seed, no_call, model_dir)
+    if out_dir is None:
+        _TRAINED[key] = model_dir
+    return model_dir
+
+
+def _save_training(g: DataFrame, pnl: DataFrame, pops, k: int, max_iter: int, seed: int, no_call: str, model_dir: str) -> None:
+    """Train on the panel's samples of some populations and save everything to the model folder."""
     chosen = pn.filter_panel(pnl, pops)
     coh = co.select_cohort(g, chosen).select("sample_id", *KEY, "alleles").persist(StorageLevel.MEMORY_AND_DISK)
     # The variant lists come first and stay saved even when no variant is
@@ -415,9 +421,29 @@ def train_to_folder(
         artifacts.save_predictions(model.predictions, model_dir)
     finally:
         coh.unpersist()
-    if out_dir is None:
-        _TRAINED[key] = model_dir
-    return model_dir
+
+
+def stratify_files(
+    spark,
+    vcf_paths: str | list[str],
+    panel_path: str,
+    populations: Iterable[str] = COHORT_POPULATIONS,
+    k: int = 2,
+    max_iter: int = 10,
+    seed: int = 42,
+    no_call: str = "count",
+    out_dir: str | None = None,
+):
+    """``stratify`` from VCF and panel text files, plain or compressed.
+
+    Writes the genotype store, rejected lines and the model folder to
+    ``genotypes``, ``quarantine`` and ``model`` below ``out_dir``.
+    """
+    out = out_dir or scratch_dir(spark, "stratified")
+    lines = vcf.lines_of_files(spark, vcf_paths)
+    g = store.convert_vcf_store(lines, f"{out}/genotypes", quarantine_path=f"{out}/quarantine")
+    _save_training(g, pn.read_panel_file(spark, panel_path), tuple(populations), k, max_iter, seed, no_call, f"{out}/model")
+    return artifacts.load_predictions(spark, f"{out}/model")
 
 
 def save_variant_lists(spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, out_dir: str | None = None):

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from popstrat.functions.genotype import strip_ws
+from popstrat.sources.text import numbered_lines
 
 
 def line_fields(line="line") -> Column:
@@ -70,6 +71,11 @@ def read_panel(panel_lines: DataFrame, file_name: str = "cohort_all.panel") -> D
     return per_sample.where(single == "yes").select("sample_id", "row.*")
 
 
+def read_panel_file(spark: SparkSession, path: str) -> DataFrame:
+    """One row per sample of a panel text file, by the rules of ``read_panel``."""
+    return read_panel(numbered_lines(spark, path).withColumn("file_name", F.lit(path)), path)
+
+
 def filter_panel(panel: DataFrame, populations: Iterable[str] | None = None, condition: Column | None = None) -> DataFrame:
     """Panel rows whose population is in ``populations`` (exact, case-sensitive).
 

@@ -97,8 +97,8 @@ def convert_vcf_store(
     lines = vcf.distinct_lines(vcf_lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if quarantine_path is not None:
-            vcf.record_quarantine(lines).write.mode(mode).parquet(quarantine_path)
-        write_genotypes(vcf.convert_vcf(lines), path, mode)
+            vcf.record_quarantine(lines, repeated=False).write.mode(mode).parquet(quarantine_path)
+        write_genotypes(vcf.convert_vcf(lines, repeated=False), path, mode)
     finally:
         lines.unpersist()
     return read_genotypes(vcf_lines.sparkSession, path)

@@ -14,21 +14,35 @@ number of sample fields differs from the header.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.functions.genotype import alleles_from_gt, try_cast
 from popstrat.schemas import GENOTYPE_COLUMNS
-from popstrat.session import bounded_broadcast
+from popstrat.sources.text import numbered_lines
 
-# Deliveries whose headers are counted below this bound are broadcast to the
-# record lines; beyond it the join shuffles and adaptive skew handling splits
-# a delivery that holds most of the records.
-HEADER_BROADCAST_MAX = 20_000
+# Headers with fewer sample names than this in all are broadcast to the record
+# lines; beyond it the join shuffles and adaptive skew handling splits a
+# delivery that holds most of the records.
+HEADER_BROADCAST_NAMES = 2_000_000
 
 QUARANTINE_REASONS = ("no_header", "bad_fields", "short_record", "extra_fields")
 
 
+def lines_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The ``vcf_lines`` table of VCF text files, plain or compressed; each file is one delivery.
+
+    A file without a #CHROM line raises ValueError.
+    """
+    return numbered_lines(spark, paths, needed="#CHROM").select(
+        F.xxhash64("file_name", "modified_at").alias("delivery_id"),
+        "file_name",
+        "line_no",
+        "line",
+        F.col("modified_at").alias("delivered_at"),
+    )
+
+
 def distinct_lines(vcf_lines: DataFrame) -> DataFrame:
     """Drop repeated landings: rows equal in (delivery_id, line_no) are copies.
 
@@ -84,7 +98,10 @@ def classify_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a usable record, else one of QUARANTINE_REASONS
     (first match wins).  ``lines`` must already be free of repeated landings.
     """
-    headers = bounded_broadcast(_headers(lines), HEADER_BROADCAST_MAX)
+    headers = _headers(lines)
+    n_names = headers.agg(F.sum(F.size("sample_names"))).first()[0] or 0
+    if n_names < HEADER_BROADCAST_NAMES:
+        headers = F.broadcast(headers)
     records = lines.where(~F.col("line").startswith("#")).select(
         "delivery_id", "file_name", "line_no", "delivered_at", F.split("line", "\t").alias("f")
     )
@@ -101,10 +118,13 @@ def classify_records(lines: DataFrame) -> DataFrame:
     return joined.withColumn("reason", reason)
 
 
-def record_quarantine(vcf_lines: DataFrame) -> DataFrame:
-    """Every rejected record line of every distinct delivery, with the reason."""
+def record_quarantine(vcf_lines: DataFrame, repeated: bool = True) -> DataFrame:
+    """Every rejected record line of every distinct delivery, with the reason.
+
+    ``repeated`` says whether deliveries may have landed twice.
+    """
     return (
-        classify_records(distinct_lines(vcf_lines))
+        classify_records(distinct_lines(vcf_lines) if repeated else vcf_lines)
         .where(F.col("reason").isNotNull())
         .select("delivery_id", "file_name", "line_no", "reason")
     )
@@ -140,9 +160,12 @@ def _site_columns() -> list[Column]:
     ]
 
 
-def parse_records(vcf_lines: DataFrame, latest_only: bool) -> DataFrame:
-    """Usable record lines with site columns, FORMAT keys and raw sample fields."""
-    lines = distinct_lines(vcf_lines)
+def parse_records(vcf_lines: DataFrame, latest_only: bool, repeated: bool = True) -> DataFrame:
+    """Usable record lines with site columns, FORMAT keys and raw sample fields.
+
+    ``repeated`` says whether deliveries may have landed twice.
+    """
+    lines = distinct_lines(vcf_lines) if repeated else vcf_lines
     if latest_only:
         lines = keep_latest_deliveries(lines, vcf_lines)
     ok = classify_records(lines).where(F.col("reason").isNull())
@@ -265,9 +288,9 @@ def records_to_genotypes(recs: DataFrame, extra: tuple[str, ...] = ()) -> DataFr
     )
 
 
-def convert_vcf(vcf_lines: DataFrame) -> DataFrame:
+def convert_vcf(vcf_lines: DataFrame, repeated: bool = True) -> DataFrame:
     """Genotype rows of the latest delivery of every file (the store's content)."""
-    return records_to_genotypes(parse_records(vcf_lines, latest_only=True)).select(*GENOTYPE_COLUMNS)
+    return records_to_genotypes(parse_records(vcf_lines, latest_only=True, repeated=repeated)).select(*GENOTYPE_COLUMNS)
 
 
 def allele_count_check(vcf_lines: DataFrame) -> DataFrame:
