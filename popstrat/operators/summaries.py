@@ -84,12 +84,7 @@ def population_allele_frequency(genotypes: DataFrame, panel: DataFrame) -> DataF
     pops = bounded_broadcast(panel.select("sample_id", "population"))
     # One shuffle on (KEY, alt) serves the dedup and both groupings, whose
     # keys all contain it; one variant holds at most a few rows per sample.
-    rows = (
-        genotypes.select(*GENOTYPE_COLUMNS)
-        .repartition(*KEY, "alt")
-        .dropDuplicates()
-        .join(pops, "sample_id")
-    )
+    rows = genotypes.select(*GENOTYPE_COLUMNS).join(pops, "sample_id").repartition(*KEY, "alt").dropDuplicates()
     agg = rows.groupBy(*KEY, "alt", "population").agg(
         F.sum(count_of("alleles", ALT)).alias("alt_count"),
         F.sum(F.size("alleles") - count_of("alleles", NO_CALL)).cast("long").alias("called"),

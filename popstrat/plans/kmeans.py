@@ -65,15 +65,13 @@ def _uniform(seed: int, round_no: int) -> F.Column:
     return (F.pmod(h, F.lit(1 << 53)).cast("double") + 0.5) / float(1 << 53)
 
 
-def _distances(features: DataFrame, centres: DataFrame) -> DataFrame:
+def _distances(features: DataFrame, centres: DataFrame, kmax: int) -> DataFrame:
     """Squared distance of every sample to every centre of its group."""
-    joined = features.join(centres, [G, FI]).select(
-        G, S, "dosage", F.posexplode("vals").alias("cluster", "c")
-    )
-    return (
-        joined.where(F.col("c").isNotNull())
-        .groupBy(G, S, "cluster")
-        .agg(F.sum((F.col("dosage") - F.col("c")) ** 2).alias("sq_distance"))
+    # One sum per centre beside each other: feature rows are not repeated for each centre.
+    sums = [F.sum((F.col("dosage") - F.get("vals", F.lit(j))) ** 2) for j in range(kmax)]
+    per_sample = features.join(centres, [G, FI]).groupBy(G, S).agg(F.array(*sums).alias("sums"))
+    return per_sample.select(G, S, F.posexplode("sums").alias("cluster", "sq_distance")).where(
+        F.col("sq_distance").isNotNull()
     )
 
 
@@ -113,7 +111,7 @@ def _plus_plus_seeds(features: DataFrame, samples: DataFrame, groups: DataFrame,
     for j in range(1, kmax):
         newest = seeds.where(F.col("j") == j - 1).select(G, S, F.lit(0).alias("j"))
         centre = _centres_from_seeds(features, newest, 1)
-        dist = _distances(features, centre).select(G, S, F.col("sq_distance").alias("d"))
+        dist = _distances(features, centre, 1).select(G, S, F.col("sq_distance").alias("d"))
         if d2 is None:
             d2 = dist
         else:
@@ -179,7 +177,7 @@ def fit(
     for _ in range(max_iter):
         # One row per sample: cached, its lineage is one join away from the
         # checkpointed features and centres, so recomputing it is cheap.
-        assign = _nearest(_distances(feats, centres)).persist()
+        assign = _nearest(_distances(feats, centres, kmax)).persist()
         if prev is not None:
             before = prev.select(G, S, F.col("cluster").alias("before"))
             moved = before.join(assign, [G, S]).where(F.col("before") != F.col("cluster"))
@@ -200,7 +198,7 @@ def fit(
         iterations += 1
 
     # S x k and S rows, one join away from the durable features and centres.
-    dist = _distances(feats, centres).persist()
+    dist = _distances(feats, centres, kmax).persist()
     nearest = _nearest(dist).persist()
     if assign is None:
         assign = nearest

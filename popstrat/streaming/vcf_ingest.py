@@ -47,20 +47,12 @@ def _process_batch(batch: DataFrame, epoch: int, root: str) -> None:
         .partitionBy("file_name", "delivery_id")
         .parquet(f"{root}/store")
     )
-    quarantine = vcf.record_quarantine(lines)
-    (
-        quarantine.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name", "delivery_id")
-        .parquet(f"{root}/quarantine")
-    )
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str, available_now: bool = True):
     """Start (or resume) the ingest stream from Parquet line files at ``source_path``.
 
-    ``root`` holds the landing table, the store, the quarantine and the
-    checkpoint.  With ``available_now`` the query processes what has landed
+    ``root`` holds the landing table, the store and the checkpoint.  With ``available_now`` the query processes what has landed
     and stops; otherwise it keeps running and returns the running query.
     """
     stream = file_stream(spark, VCF_LINES, source_path)
@@ -88,6 +80,9 @@ def ingested_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected lines of every landed delivery, with the reason."""
-    schema = "delivery_id long, line_no long, reason string, file_name string"
-    return spark.read.schema(schema).parquet(f"{root}/quarantine")
+    """Rejected lines of every landed delivery, with the reason.
+
+    They are judged anew from the landed lines, so records whose header came in
+    a later batch are no longer listed.
+    """
+    return vcf.record_quarantine(_landed(spark, root))

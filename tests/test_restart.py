@@ -59,6 +59,19 @@ def test_stream_ingest_restarts_and_late_deliveries_do_not_win(spark, scratch):
     assert reasons == {"no_header", "short_record"}
 
 
+def test_header_that_arrives_late_clears_the_quarantine(spark, scratch):
+    # A delivery made up for the test, whose record lands one batch before its header.
+    src, root = os.path.join(scratch, "landing"), os.path.join(scratch, "ingest")
+    lines = make_lines(spark, {(1, "a.vcf", T0): [HDR + "\tS1", "6\t101\trs1\tA\tG\t50\tPASS\tAC=2\tGT\t1|1"]})
+    lines.where("line_no = 2").write.mode("append").parquet(src)
+    vcf_ingest.run_ingest(spark, src, root)
+    assert [r.reason for r in vcf_ingest.ingest_quarantine(spark, root).collect()] == ["no_header"]
+    lines.where("line_no = 1").write.mode("append").parquet(src)
+    vcf_ingest.run_ingest(spark, src, root)
+    assert vcf_ingest.ingest_quarantine(spark, root).count() == 0
+    assert [r.sample_id for r in vcf_ingest.ingested_store(spark, root).collect()] == ["S1"]
+
+
 def test_scoring_stream_answers_each_request_once(spark, scratch):
     from tests.test_scoring import CENTROIDS
     from popstrat.schemas import GENOTYPES
