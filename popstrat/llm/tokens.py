@@ -67,13 +67,16 @@ class TokenIds:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _plain(self, word: str) -> bytes:
-        return _packed([token.id for token in self.model.tokenize(word.lower().translate(self.spelt))])
+        word = word.lower()
+        return _packed([t.id for t in self.model.tokenize(word if word.isascii() else word.translate(self.spelt))])
 
     def _word(self, word: str) -> bytes:
         if self.plain and word and "İ" not in word:
             letters = word.rstrip(MARKS)
-            if letters.isalpha() and max(letters) < "\u0180":
-                return self.kept[letters] + self.kept[word[len(letters) :]] if len(letters) < len(word) else self._plain(word)
+            if letters.isalpha() and (letters.isascii() or max(letters) < "\u0180"):
+                if len(letters) < len(word):
+                    return self.kept[letters] + self.kept[word[len(letters) :]]
+                return self._plain(word) if word.islower() else self.kept[word.lower()]
         return self._whole(word)
 
     def _joined(self, text: str) -> bytes:
