@@ -114,11 +114,13 @@ def contig_summary(genotypes: DataFrame) -> DataFrame:
 
 def duplicate_calls(genotypes: DataFrame) -> DataFrame:
     """(sample, variant, ALT) groups with two or more rows and whether they disagree."""
+    # Only the key and a hash of the other columns move; nulls leave a hash as it is, so their places are hashed too.
+    others = [c for c in GENOTYPE_COLUMNS if c not in MERGE_KEY]
+    content = F.xxhash64(*others, *(F.col(c).isNull() for c in others))
+    rows = genotypes.select(*MERGE_KEY, content.alias("content")).repartition(*MERGE_KEY)
     # Both groupings contain MERGE_KEY, so one shuffle on it serves them.
-    exact = genotypes.repartition(*MERGE_KEY).groupBy(*GENOTYPE_COLUMNS).agg(F.count("*").alias("copies"))
-    groups = exact.groupBy(*MERGE_KEY).agg(
-        F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct")
-    )
+    exact = rows.groupBy(*MERGE_KEY, "content").agg(F.count("*").alias("copies"))
+    groups = exact.groupBy(*MERGE_KEY).agg(F.sum("copies").alias("n_rows"), F.count("*").alias("n_distinct"))
     return groups.where(F.col("n_rows") >= 2).withColumn("conflicting", F.col("n_distinct") > 1)
 
 

@@ -162,21 +162,30 @@ def upsert_vcf_deliveries(spark, data_dir, out_dir: str | None = None):
     )
 
 
-def resume_conversion(spark, data_dir, out_dir: str | None = None, max_deliveries: int | None = None):
-    """Convert pending deliveries (restartable) and return the completed store."""
+def _finished_store(spark, rows, store_path: str | None):
+    """Write the rows of converted deliveries as a store that every other job can open, and read it back."""
+    path = store_path or scratch_dir(spark, "store")
+    store.write_genotypes(rows, path)
+    return store.read_genotypes(spark, path)
+
+
+def resume_conversion(
+    spark, data_dir, out_dir: str | None = None, max_deliveries: int | None = None, store_path: str | None = None
+):
+    """Convert pending deliveries (restartable in ``out_dir``), write all of them to a new store and return it."""
     root = out_dir or scratch_dir(spark, "resumable")
     lines = read_table(spark, data_dir, "vcf_lines")
     while resume.convert_pending(lines, root, max_deliveries) > 0:
         if max_deliveries is None:
             break
-    return resume.converted_store(spark, root, lines)
+    return _finished_store(spark, resume.converted_store(spark, root, lines), store_path)
 
 
-def stream_vcf_ingest(spark, data_dir, out_dir: str | None = None):
-    """Stream the VCF lines into the store (restartable) and return the store."""
+def stream_vcf_ingest(spark, data_dir, out_dir: str | None = None, store_path: str | None = None):
+    """Stream the VCF lines in (restartable in ``out_dir``), write what counts to a new store and return it."""
     root = out_dir or scratch_dir(spark, "ingest")
     vcf_ingest.run_ingest(spark, table_path(data_dir, "vcf_lines"), root)
-    return vcf_ingest.ingested_store(spark, root)
+    return _finished_store(spark, vcf_ingest.ingested_store(spark, root), store_path)
 
 
 def latest_deliveries(spark, data_dir):

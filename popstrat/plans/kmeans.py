@@ -107,7 +107,7 @@ def _plus_plus_seeds(features: DataFrame, samples: DataFrame, groups: DataFrame,
         F.min_by(S, F.xxhash64(F.col(G).cast("string"), F.col(S), F.lit(seed), F.lit(0))).alias(S)
     )
     seeds = first.withColumn("j", F.lit(0)).persist()
-    d2 = None
+    d2, held = None, [seeds]
     for j in range(1, kmax):
         newest = seeds.where(F.col("j") == j - 1).select(G, S, F.lit(0).alias("j"))
         centre = _centres_from_seeds(features, newest, 1)
@@ -125,9 +125,65 @@ def _plus_plus_seeds(features: DataFrame, samples: DataFrame, groups: DataFrame,
         cands = d2.join(F.broadcast(need), G, "left_semi").where(F.col("d") > 0)
         chosen = cands.groupBy(G).agg(F.min_by(S, key).alias(S)).withColumn("j", F.lit(j))
         seeds = seeds.unionByName(chosen).persist()
+        held += [d2, seeds]
+    seeds = cut_lineage(seeds)
+    for df in held:
+        df.unpersist()
     return seeds
 
 
+def _replaced(centres: DataFrame, new: DataFrame) -> DataFrame:
+    """``centres`` with the coordinates that ``new`` (grp, feature_index, new) has instead of theirs."""
+    vals = F.zip_with(F.coalesce("new", "vals"), "vals", lambda n, o: F.coalesce(n, o))
+    return cut_lineage(new.join(centres, [G, FI], "right").select(G, FI, vals.alias("vals")), keep_partitioning=True)
+
+
+def _refilled(features: DataFrame, centres: DataFrame, nearest: DataFrame, groups: DataFrame, kmax: int) -> DataFrame | None:
+    """Centres with one empty cluster of each group moved to the group's farthest sample.
+
+    None when no cluster is empty, or only where a group has fewer distinct vectors than clusters.
+    """
+    by_group = nearest.groupBy(G).agg(
+        F.collect_set("cluster").alias("used"),  # k numbers at most
+        F.max(F.struct("sq_distance", S)).alias("farthest"),
+    )
+    empty = F.array_min(F.array_except(F.sequence(F.lit(0), F.col("k") - 1), F.col("used")))
+    moved = by_group.join(groups, G).select(G, f"farthest.{S}", empty.alias("j"), "farthest.sq_distance")
+    moved = cut_lineage(moved.where(F.col("j").isNotNull() & (F.col("sq_distance") > 0)).select(G, S, "j"))
+    if moved.isEmpty():
+        return None
+    return _replaced(centres, _centres_from_seeds(features, moved, kmax).withColumnRenamed("vals", "new"))
+
+
+def _settled(
+    feats: DataFrame, centres: DataFrame, kmax: int, max_iter: int, n_samples: int
+) -> tuple[DataFrame, DataFrame | None, int]:
+    """Assign samples and update centres until nothing moves: centres, last assignment, number of updates."""
+    prev = assign = None
+    iterations = 0
+    for _ in range(max_iter):
+        # One row per sample: cached, its lineage is one join away from the
+        # checkpointed features and centres, so recomputing it is cheap.
+        assign = _nearest(_distances(feats, centres, kmax)).persist()
+        if prev is not None:
+            before = prev.select(G, S, F.col("cluster").alias("before"))
+            stayed = before.join(assign, [G, S]).where(F.col("before") != F.col("cluster")).isEmpty()
+            prev.unpersist()
+            if stayed:
+                break
+        means = feats.join(_small(assign.select(G, S, "cluster"), n_samples), [G, S]).groupBy(G, FI).agg(
+            F.array(*[F.avg(F.when(F.col("cluster") == j, F.col("dosage"))) for j in range(kmax)]).alias("new")
+        )
+        centres = _replaced(centres, means)
+        prev = assign
+        iterations += 1
+    if assign is None:
+        return centres, None, 0
+    last = cut_lineage(assign)
+    assign.unpersist()
+    return centres, last, iterations
+
+
 def fit(
     features: DataFrame,
     k: int | DataFrame,
@@ -141,7 +197,10 @@ def fit(
     ``k-means++`` (seeded) or ``first`` (centre j = vector of the (j+1)-th
     smallest sample_id).  At most ``max_iter`` centre updates run; a group
     stops changing once an assignment step leaves every sample in place, and
-    the loop ends when no group changes.  An empty cluster keeps its centre.
+    the loop ends when no group changes.  With ``k-means++``, a cluster that
+    ends up empty restarts at the sample farthest from its centre, and the loop
+    runs again; that lowers the cost each time, so it ends.  With ``first``, an
+    empty cluster keeps its centre.  Nothing stays cached.
     """
     # Scanned twice per iteration: written once (lineage cut, durable), then
     # cached hash-partitioned on (grp, feature_index) for the distance join
@@ -161,7 +220,7 @@ def fit(
     else:
         groups = k.select(G, F.col("k").cast("int").alias("k"))
         kmax = int(groups.agg(F.max("k")).first()[0])
-    groups = groups.persist()
+    groups = cut_lineage(groups)
 
     if init == "first":
         seeds = _first_samples(samples, groups)
@@ -171,37 +230,21 @@ def fit(
         raise ValueError(f"unknown init {init!r}")
     centres = cut_lineage(_centres_from_seeds(feats, seeds, kmax), keep_partitioning=True)
 
-    prev = None
     iterations = 0
-    assign = None
-    for _ in range(max_iter):
-        # One row per sample: cached, its lineage is one join away from the
-        # checkpointed features and centres, so recomputing it is cheap.
-        assign = _nearest(_distances(feats, centres, kmax)).persist()
-        if prev is not None:
-            before = prev.select(G, S, F.col("cluster").alias("before"))
-            moved = before.join(assign, [G, S]).where(F.col("before") != F.col("cluster"))
-            if moved.isEmpty():
-                prev.unpersist()
-                break
-            prev.unpersist()
-        sums = feats.join(_small(assign.select(G, S, "cluster"), n_samples), [G, S]).groupBy(G, FI).agg(
-            F.array(*[F.avg(F.when(F.col("cluster") == j, F.col("dosage"))) for j in range(kmax)]).alias("new")
-        )
-        centres = cut_lineage(
-            sums.join(centres, [G, FI], "right").select(
-                G, FI, F.zip_with(F.coalesce("new", "vals"), "vals", lambda n, o: F.coalesce(n, o)).alias("vals")
-            ),
-            keep_partitioning=True,
-        )
-        prev = assign
-        iterations += 1
-
-    # S x k and S rows, one join away from the durable features and centres.
-    dist = _distances(feats, centres, kmax).persist()
-    nearest = _nearest(dist).persist()
+    while True:
+        centres, assign, updates = _settled(feats, centres, kmax, max_iter, n_samples)
+        iterations += updates
+        dist = cut_lineage(_distances(feats, centres, kmax))
+        nearest = _nearest(dist)
+        refilled = _refilled(feats, centres, nearest, groups, kmax) if init == "k-means++" else None
+        if refilled is None:
+            break
+        centres = refilled
     if assign is None:
         assign = nearest
+    # What is returned rests on checkpoints of samples and centres, not on the features.
+    for df in (samples, feats):
+        df.unpersist()
     assignment = assign.select(G, S, "cluster").join(dist, [G, S, "cluster"]).select(G, S, "cluster", "sq_distance")
     summary = (
         nearest.groupBy(G)

@@ -91,3 +91,21 @@ def test_cost_sweep_laws(spark, small_dir):
     for k, r in rows.items():
         assert 0 <= r.cost <= total + 1e-6
         assert 1 <= r.n_nonempty <= min(k, distinct)
+
+
+def test_seeded_fits_leave_no_cluster_empty_and_nothing_cached(spark):
+    rnd = np.random.default_rng(1)
+    rows = [
+        (grp, f"S{s}", f, float(v))
+        for grp in range(150)
+        for s, point in enumerate(rnd.normal(size=(9, 2)))
+        for f, v in enumerate(point)
+    ]
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    points = spark.createDataFrame(rows, "grp int, sample_id string, feature_index int, dosage double")
+    summary = kmeans.fit(points, 6, seed=2).summary.collect()
+    assert len(summary) == 150 and {r.n_nonempty for r in summary} == {6}
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+    same = points.where("grp = 0").withColumn("dosage", F.lit(1.0))  # one vector, so one cluster
+    assert kmeans.fit(same, 3).summary.first().n_nonempty == 1

@@ -5,9 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from popstrat.plans import resume
+from popstrat.plans import jobs, resume
 from popstrat.schemas import SCORING_REQUESTS
-from popstrat.sources import vcf
+from popstrat.sources import store, vcf
 from popstrat.streaming import scoring as stream_scoring
 from popstrat.streaming import vcf_ingest
 from tests.compare import normalized
@@ -94,3 +94,11 @@ def test_scoring_stream_answers_each_request_once(spark, scratch):
     stream_scoring.run_scoring(spark, src, g, cents, root)
     got = sorted((r.request_id, r.status, r.cluster) for r in stream_scoring.answered(spark, root).collect())
     assert got == [(1, "ok", 1), (2, "ok", 1), (3, "missing_variants", None)]
+
+
+def test_finished_stores_open_like_any_other(spark, small_dir, scratch):
+    for job in (jobs.resume_conversion, jobs.stream_vcf_ingest):
+        path = os.path.join(scratch, job.__name__)
+        rows = job(spark, small_dir, store_path=path)
+        assert store.store_state(spark, path) == "complete"
+        assert store.read_genotypes(spark, path, ["6"]).count() == rows.where("contig = '6'").count() > 0

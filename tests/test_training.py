@@ -57,7 +57,7 @@ def test_pairs_and_super_populations(spark, small_dir):
     assert len(pairs) == n_pops * (n_pops - 1) // 2
     assert all(0.5 <= r.accuracy <= 1.0 and 0.5 <= r.purity <= 1.0 for r in pairs)
     supers = jobs.cluster_super_populations(spark, small_dir).collect()
-    assert {r.cluster for r in supers} <= {0, 1, 2, 3}
+    assert {r.cluster for r in supers} == {0, 1, 2, 3}
 
 
 def test_seed_stability_laws(spark, small_dir):
