@@ -109,3 +109,14 @@ def test_seeded_fits_leave_no_cluster_empty_and_nothing_cached(spark):
 
     same = points.where("grp = 0").withColumn("dosage", F.lit(1.0))  # one vector, so one cluster
     assert kmeans.fit(same, 3).summary.first().n_nonempty == 1
+
+
+def test_an_empty_cluster_moves_to_the_farthest_sample(spark):
+    feats = long_features(spark, {"A": [0.0], "B": [1.0], "C": [10.0]}).withColumn("grp", F.lit(1))
+    centres = spark.createDataFrame([(1, 0, [0.0, 100.0])], "grp int, feature_index int, vals array<double>")
+    groups = spark.createDataFrame([(1, 2)], "grp int, k int")
+    nearest = kmeans._nearest(kmeans._distances(feats, centres, 2))
+    moved = kmeans._refilled(feats, centres, nearest, groups, 2)
+    assert moved.first().vals == [0.0, 10.0]
+    nearest = kmeans._nearest(kmeans._distances(feats, moved, 2))
+    assert kmeans._refilled(feats, moved, nearest, groups, 2) is None
