@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.llm.ordering import stored
+from popstrat.session import bounded_broadcast
 from popstrat.tables import table_path
 
 MIN_WORDS = 50
@@ -17,6 +18,14 @@ LINE_SHARE = 0.1
 LINE_DOCUMENTS = 10
 #: A document is rejected when removed lines held more than this share of its words.
 MAX_LOST_SHARE = 0.5
+#: A text's sketch is so many of its 3-word windows, those with the smallest hashes.
+SKETCH_WINDOWS = 64
+#: The first windows of a sketch find texts to compare it with.
+PROBES = 16
+#: Near copies share so much of their sketches; at a Jaccard similarity of 0.8 it is 0.89 on average.
+NEAR_SHARE = 0.75
+#: Sketches of more texts than this are joined by shuffling.
+BROADCAST_SKETCHES = 50_000
 
 BETWEEN_WORDS = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
@@ -102,12 +111,52 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select("*", F.inline_outer(measures)).withColumn("base_failed", failed)
 
 
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of a text's 3-word windows, without regard to case."""
+
+    def windows(words: Column) -> Column:
+        hashes = F.transform(
+            F.sequence(F.lit(0), F.size(words) - 3),
+            lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
+        )
+        return F.when(F.size(words) > 2, hashes).otherwise(F.array(F.xxhash64(words)))
+
+    return F.slice(F.sort_array(F.array_distinct(_let(_words(F.lower(text)), windows))), 1, SKETCH_WINDOWS)
+
+
+def near_copies(texts: DataFrame) -> DataFrame:
+    """text_id and document_id of texts that nearly equal another one, whose text_id is their document_id.
+
+    Columns read: text_id, text.  A text is compared with the first text that has
+    each of its probes, so the work does not grow with the square of a group.
+    """
+    sketches = texts.select("text_id", _sketch(F.col("text")).alias("sketch"))
+    sketches = stored(sketches.groupBy("text_id").agg(F.first("sketch").alias("sketch")), "sketches")
+    probes = sketches.select("text_id", F.explode(F.slice("sketch", 1, PROBES)).alias("probe"))
+    first = probes.groupBy("probe").agg(F.min("text_id").alias("first_id"), F.max("text_id").alias("last_id"))
+    first = stored(first.where("first_id < last_id").select("probe", "first_id"), "first-texts")
+    pairs = probes.join(bounded_broadcast(first), "probe").where("first_id < text_id").select("text_id", "first_id")
+    firsts = first.select(F.col("first_id").alias("text_id")).distinct()
+    its = sketches.join(firsts, "text_id", "left_semi").select(
+        F.col("text_id").alias("first_id"), F.col("sketch").alias("its")
+    )
+    common = F.size(F.array_intersect("sketch", "its"))
+    return (
+        pairs.distinct()
+        .join(sketches, "text_id")
+        .join(bounded_broadcast(its, BROADCAST_SKETCHES), "first_id")
+        .where(common >= NEAR_SHARE * F.greatest(F.size("sketch"), F.size("its")))
+        .groupBy("text_id")
+        .agg(F.min("first_id").alias("document_id"))
+    )
+
+
 def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int = LINE_DOCUMENTS) -> DataFrame:
     """What each text loses when lines that its host repeats are removed.
 
     Returns source, text_id, lost (the share of its words in such lines) and
-    removed (their hashes), for texts that lose any.  Equal texts of a host count
-    as one document, so copies do not make their own lines common.
+    removed (their hashes), for texts that lose any.  Equal and nearly equal texts
+    count as one document, so copies do not make their own lines common.
     """
     text = F.coalesce("text", F.lit(""))
     ids = F.transform(
@@ -118,11 +167,33 @@ def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int =
     )
     lines = stored(lines.where(F.col("line_id").isNotNull()), "lines")
 
-    having = lines.select("source", "line_id", "text_id").distinct().groupBy("source", "line_id").agg(
-        F.count(F.lit(1)).alias("having")
+    # Only texts with a line that many texts have can matter as near copies.
+    often = lines.select("source", "line_id", "text_id").distinct().groupBy("source", "line_id").count()
+    often = often.where(F.col("count") > documents)
+    often = stored(often.select(F.col("source").alias("host"), F.col("line_id").alias("often_id")), "frequent-lines")
+    is_often = F.col("source").eqNullSafe(F.col("host")) & (F.col("line_id") == F.col("often_id"))
+    found = lines.join(bounded_broadcast(often), is_often).select("source", "line_id", "text_id").distinct()
+    found = stored(found, "found-lines")
+    concerned = bounded_broadcast(found.select("text_id").distinct())
+    texts = docs.select(F.xxhash64(text).alias("text_id"), text.alias("text")).join(concerned, "text_id", "left_semi")
+    copies = stored(near_copies(texts), "near-copies")
+    document = F.coalesce("document_id", "text_id").alias("document_id")
+
+    having = (
+        found.join(copies, "text_id", "left")
+        .select("source", "line_id", document)
+        .distinct()
+        .groupBy("source", "line_id")
+        .agg(F.count(F.lit(1)).alias("having"))
     )
-    hosts = lines.select(F.col("source").alias("host"), "text_id").distinct().groupBy("host").agg(
-        F.count(F.lit(1)).alias("all")
+    hosts = (
+        lines.select("source", "text_id")
+        .distinct()
+        .join(copies, "text_id", "left")
+        .select(F.col("source").alias("host"), document)
+        .distinct()
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("all"))
     )
     common = (
         having.where(F.col("having") > documents)
