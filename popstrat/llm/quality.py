@@ -13,9 +13,11 @@ from popstrat.tables import table_path
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is removed when more documents of its host have it than this share, and than this number.
-LINE_SHARE = 0.1
+#: A line is removed when more documents of its host than this have it.
 LINE_DOCUMENTS = 10
+#: Lines of so few words also come by chance: they must be in more than this share of the host's documents, too.
+SHORT_LINE_WORDS = 2
+LINE_SHARE = 0.1
 #: A document is rejected when removed lines held more than this share of its words.
 MAX_LOST_SHARE = 0.5
 #: A text's sketch is so many of its 3-word windows, those with the smallest hashes.
@@ -156,7 +158,8 @@ def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int =
 
     Returns source, text_id, lost (the share of its words in such lines) and
     removed (their hashes), for texts that lose any.  Equal and nearly equal texts
-    count as one document, so copies do not make their own lines common.
+    count as one document, so copies do not make their own lines common.  The size
+    of a host only matters for very short lines.
     """
     text = F.coalesce("text", F.lit(""))
     ids = F.transform(
@@ -172,7 +175,7 @@ def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int =
     often = often.where(F.col("count") > documents)
     often = stored(often.select(F.col("source").alias("host"), F.col("line_id").alias("often_id")), "frequent-lines")
     is_often = F.col("source").eqNullSafe(F.col("host")) & (F.col("line_id") == F.col("often_id"))
-    found = lines.join(bounded_broadcast(often), is_often).select("source", "line_id", "text_id").distinct()
+    found = lines.join(bounded_broadcast(often), is_often).select("source", "line_id", "words", "text_id").distinct()
     found = stored(found, "found-lines")
     concerned = bounded_broadcast(found.select("text_id").distinct())
     texts = docs.select(F.xxhash64(text).alias("text_id"), text.alias("text")).join(concerned, "text_id", "left_semi")
@@ -181,9 +184,9 @@ def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int =
 
     having = (
         found.join(copies, "text_id", "left")
-        .select("source", "line_id", document)
+        .select("source", "line_id", "words", document)
         .distinct()
-        .groupBy("source", "line_id")
+        .groupBy("source", "line_id", "words")
         .agg(F.count(F.lit(1)).alias("having"))
     )
     hosts = (
@@ -198,7 +201,7 @@ def repeated_lines(docs: DataFrame, share: float = LINE_SHARE, documents: int =
     common = (
         having.where(F.col("having") > documents)
         .join(hosts, F.col("source").eqNullSafe(F.col("host")))
-        .where(F.col("having") > share * F.col("all"))
+        .where((F.col("words") > SHORT_LINE_WORDS) | (F.col("having") > share * F.col("all")))
         .select("host", F.col("line_id").alias("common_id"))
     )
     marked = lines.join(
