@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 
@@ -27,6 +28,16 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 SENSITIVE = re.compile(r"(?i:passw|secret|token|api.?key|credential|private.?key|authorization|bearer|signature|pwd)", re.ASCII)
 REACH = 60
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{12,}", re.ASCII)
+#: From one line of a wrapped key to the next, which code may quote, indent or join by a written-out line end.
+NEXT_LINE = r"""(?=[\x20\t"'+,\\]{0,20}(?:[\r\n]|\\[rn]))(?:\\[rn]|[\s"'+,>#\\])++"""
+#: A long string and those on the lines directly after it.  Two short lines may end a key: its rest and a checksum.
+#: They are told from other text by what stands around them: more long lines before, or the end mark after.
+WRAPPED = re.compile(
+    rf"(?<![A-Za-z0-9+/_=~-])[A-Za-z0-9+/_=~-]{{32,}}+({NEXT_LINE}[A-Za-z0-9+/_=~-]{{32,}}+)*+"
+    rf"(?:{NEXT_LINE}(?:[A-Za-z0-9+/=]++(?={NEXT_LINE}-----END)"
+    r"""|(?(1)(?=[A-Za-z]*[0-9+/=])[A-Za-z0-9+/=]++(?=[\x20\t"'+,;]*+(?:[\r\n\\]|\Z))|(?!)))){0,2}+""",
+    re.ASCII,
+)
 #: Text around a candidate that is compressed with it.
 SURROUNDINGS = 200
 #: Compressed bytes for each character of a candidate, above which it is reported.
@@ -71,8 +82,13 @@ def known_forms(text: str) -> list[Span]:
 
 
 def novel_strings(text: str, known: list[Span]) -> list[Span]:
-    """Strings near sensitive words that hold letters and digits, do not compress and are no known form."""
+    """Strings near sensitive words that hold letters and digits, do not compress and are no known form.
+
+    Where such a string is a line of a wrapped key, all lines of the key are reported.
+    """
     found: dict[Span, None] = {}
+    unknown = lambda start, end: not any(a < end and start < b for _, a, b in known)
+    wrapped: list[tuple[int, int]] | None = None
     for word in SENSITIVE.finditer(text):
         for m in CANDIDATE.finditer(text, max(0, word.start() - REACH), word.end() + REACH):
             start, end = m.span()
@@ -81,12 +97,22 @@ def novel_strings(text: str, known: list[Span]) -> list[Span]:
             end = CANDIDATE.match(text, start).end()
             string = text[start:end]
             mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-            if mixed and not any(a < end and start < b for _, a, b in known) and novelty(text, start, end) > NOVELTY:
+            if not mixed or ("novel", start, end) in found or novelty(text, start, end) <= NOVELTY:
+                continue
+            if unknown(start, end):
                 found["novel", start, end] = None
+            if wrapped is None:
+                wrapped = [m.span() for m in WRAPPED.finditer(text)]
+            at = bisect_right(wrapped, (start, len(text))) - 1
+            if at >= 0 and end <= wrapped[at][1]:
+                for line in LINE.finditer(text, *wrapped[at]):
+                    if unknown(*line.span()):
+                        found["novel", *line.span()] = None
     return list(found)
 
 
 CANDIDATE_CHAR = re.compile(r"[A-Za-z0-9+/_=~-]", re.ASCII)
+LINE = re.compile(r"[A-Za-z0-9+/_=~-]{2,}", re.ASCII)
 
 
 def in_text_order(spans: list[Span]) -> str:
