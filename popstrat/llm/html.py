@@ -34,12 +34,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end by themselves where the next one begins, so they never hold blocks.
 SELF_ENDING = frozenset("p li dt dd tr td th option thead tbody tfoot".split()) | VOID
 AROUND = frozenset("nav footer aside form button dialog menu".split())
-#: Parts of class, id and role names that tell what surrounds an article.
-NAMED_AROUND = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|dialog|footer|"
+SIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|dialog|footer|"
     r"menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|search|share|sharing|"
-    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
-    re.IGNORECASE,
+    r"sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)"
+)
+PART_WORD = (
+    r"(?:area|articles?|bar|block|blog|body|bottom|box|buttons?|container|content|count|entry|form|global|group|header|"
+    r"holder|icons?|inner|items?|links?|lists?|main|media|meta|mobile|module|page|panel|posts?|primary|respond|secondary|"
+    r"section|single|site|slot|story|stories|text|thread|title|top|unit|wp|wrap|wrapper|\d+)"
+)
+#: Class, id and role names that tell what surrounds an article.  A name like has-sidebar or comments-open, with words
+#: that name no part of a page, describes something else.
+NAMED_AROUND = re.compile(
+    rf"(?:^|(?<=\s))(?:{PART_WORD}[_-]+)*{SIDE_WORD}(?:[_-]+(?:{SIDE_WORD}|{PART_WORD}))*(?=$|\s)", re.IGNORECASE
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
@@ -54,11 +62,27 @@ class Block:
     article: bool  # inside an article or main element
 
 
+@dataclass
+class Element:
+    tag: str
+    parent: Element | None
+    around: bool  # by its tag
+    named_around: bool
+    article: bool  # is or is in an article or main element
+
+
 def text_blocks(html: str) -> list[Block]:
-    """The page's blocks of text in order; ends that are missing are taken from the elements around."""
+    """The page's blocks of text in order; ends that are missing are taken from the elements around.
+
+    Names do not count for what holds the page's article: its first main element and
+    the first article in that, or the first article of a page without a main element.
+    """
     blocks: list[Block] = []
+    homes: list[Element] = []
     parts: list[tuple[str, bool]] = []
-    open_elements: list[tuple[str, bool, bool]] = []
+    root = Element("", None, False, False, False)
+    elements, open_elements = [root], [root]
+    holders: dict[str, list[Element]] = {}
     in_link = False
 
     def close_block() -> None:
@@ -66,8 +90,8 @@ def text_blocks(html: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             linked = sum(len(unescape(p).split()) for p, link in parts if link)
-            _, around, article = open_elements[-1] if open_elements else ("", False, False)
-            blocks.append(Block(text, words, min(1.0, linked / words), around, article))
+            blocks.append(Block(text, words, min(1.0, linked / words), False, open_elements[-1].article))
+            homes.append(open_elements[-1])
         parts.clear()
 
     at = 0
@@ -85,17 +109,34 @@ def text_blocks(html: str) -> list[Block]:
             continue
         close_block()
         if ends:
-            if any(e[0] == tag for e in open_elements):
-                while open_elements.pop()[0] != tag:
+            if any(e.tag == tag for e in open_elements):
+                while open_elements.pop().tag != tag:
                     pass
                 in_link = False
         elif tag not in SELF_ENDING:
-            _, around, article = open_elements[-1] if open_elements else ("", False, False)
+            parent = open_elements[-1]
             names = " ".join(filter(None, (x for n in NAMES.findall(m[4] or m[7] or "") for x in n)))
-            around |= tag in AROUND or tag == "header" and not article or tag != "body" and bool(NAMED_AROUND.search(names))
-            open_elements.append((tag, around, article or tag in ("article", "main")))
+            around = tag in AROUND or tag == "header" and not parent.article
+            named = tag != "body" and bool(NAMED_AROUND.search(names))
+            element = Element(tag, parent, around, named, parent.article or tag in ("article", "main"))
+            elements.append(element)
+            open_elements.append(element)
+            if tag == "main":
+                holders.setdefault("main", open_elements[:])
+            elif tag == "article" and not named and not any(e.tag == "article" for e in open_elements[:-1]):
+                in_main = any(e.tag == "main" for e in open_elements)
+                holders.setdefault("article in main" if in_main else "article", open_elements[:])
     parts.append((html[at:], in_link))
     close_block()
+
+    if "main" in holders:
+        holders.pop("article", None)
+    for element in (e for held in holders.values() for e in held):
+        element.named_around = False
+    for element in elements[1:]:  # parents come first
+        element.around |= element.named_around or element.parent.around
+    for block, home in zip(blocks, homes, strict=True):
+        block.around = home.around
     return blocks
 
 

@@ -47,6 +47,20 @@ def test_articles_lose_what_surrounds_them():
     assert html.main_text("") == "" and html.main_text("<p") == html.main_text("<!-- open") == ""
 
 
+def test_wrappers_that_mention_side_parts_keep_their_article():
+    text = "<h1>Title</h1><p>A sentence of the text that goes on for a few words.</p>"
+    kept = "Title\nA sentence of the text that goes on for a few words."
+    comments = '<div id="comments" class="comments-area"><article class="comment-body"><p>Nice!</p></article></div>'
+    for page in (
+        f'<div class="has-sidebar"><article>{text}</article></div>{comments}',
+        f'<article class="post comments-open">{text}{comments}</article>',
+        f'<main class="search">{text}{comments}</main>',
+        f'<div class="sidebar"><article><p>Teaser</p></article></div><main><div class="widget Blog"><article>{text}</article></div></main>',
+        f'<div class="widget"><article>{text}<div class="related-posts"><p>More</p></div></article></div>',
+    ):
+        assert html.main_text(page) == kept
+
+
 def test_pages_without_an_article_element():
     """Blocks that are not among the labelled ones."""
     long = "A sentence of the text that goes on for quite a few words, as sentences in articles do. " * 3
