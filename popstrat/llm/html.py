@@ -22,7 +22,8 @@ from popstrat.tables import table_path
 #: Elements whose content is no text of the page.
 HIDDEN = "script|style|noscript|template|svg|math|iframe|object|title|textarea|select"
 TOKENS = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    r"""<!--.*?(?:-->|\Z)|<(?:svg|math)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+(?<=/)>"""  # complete without an end tag
+    rf"|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)/?>|<(/?)([a-z][^\s/>]*)([^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )

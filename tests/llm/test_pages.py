@@ -61,6 +61,11 @@ def test_wrappers_that_mention_side_parts_keep_their_article():
         assert html.main_text(page) == kept
 
 
+def test_self_closed_drawings_end_by_themselves():
+    page = '<article><p>One</p><svg class="a>b" width="1"/><p>Two <math/> more</p><svg><path d="z"/>no</svg><p>Three</p></article>'
+    assert html.main_text(page) == "One\nTwo more\nThree"
+
+
 def test_pages_without_an_article_element():
     """Blocks that are not among the labelled ones."""
     long = "A sentence of the text that goes on for quite a few words, as sentences in articles do. " * 3
