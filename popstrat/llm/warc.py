@@ -82,6 +82,16 @@ def parse_record(data: bytes) -> Record:
     return Record(headers, _headers(http), payload)
 
 
+def payload_facts(r: Record) -> tuple[int, str]:
+    """Length and digest of a record's payload; a response whose payload is not what its headers say is an error."""
+    said = int(r.http["content-length"]), r.headers["warc-payload-digest"].removeprefix("sha1:")
+    if r.headers["warc-type"] == "response":
+        found = len(r.payload), payload_digest(r.payload)
+        if found != said:
+            raise ValueError(f"the payload of {r.headers['warc-record-id']} is {found}, but its headers say {said}")
+    return said
+
+
 def write_packages(folder: str, records: Iterable[bytes], package_bytes: int = PACKAGE_BYTES) -> Iterator[str]:
     """Write records to packages in ``folder`` and give the path of each complete one.
 
@@ -223,11 +233,12 @@ def _reading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for r in read_package(path):
                 refers_to = r.headers.get("warc-refers-to")
+                payload_bytes, digest = payload_facts(r)
                 rows.append(
                     {
                         "page_id": number(r.headers["warc-record-id"]),
-                        "payload_bytes": int(r.http["content-length"]),
-                        "payload_digest": r.headers["warc-payload-digest"].removeprefix("sha1:"),
+                        "payload_bytes": payload_bytes,
+                        "payload_digest": digest,
                         "record_type": r.headers["warc-type"],
                         "refers_to": number(refers_to) if refers_to else None,
                     }

@@ -2,6 +2,8 @@
 
 import zipfile
 
+import pytest
+
 from popstrat.llm import html, warc
 
 
@@ -27,6 +29,19 @@ def test_pages_come_back_from_their_packages(spark, scratch):
     assert warc.read_archives(warc.archive_pages(pages.limit(0), f"file://{scratch}/none")).count() == 0
 
 
+def test_damaged_payloads_are_not_reported_as_whole(spark, scratch):
+    # The second record is damaged on purpose for the test.
+    sound = warc.record(1, "u", b"payload", None, False)
+    for name, data in (("sound", sound), ("damaged", sound.replace(b"\r\n\r\npayload", b"\r\n\r\npaXload"))):
+        paths = [(p,) for p in warc.write_packages(f"file://{scratch}/{name}", [data])]
+        found = warc.read_archives(spark.createDataFrame(paths, "path string"))
+        if name == "sound":
+            assert [r.payload_bytes for r in found.collect()] == [7]
+        else:
+            with pytest.raises(Exception, match="its headers say"):
+                found.collect()
+
+
 def test_large_directories_are_read(scratch, monkeypatch):
     monkeypatch.setattr(zipfile, "ZIP64_LIMIT", 100)  # every size and offset takes its 64-bit form
     monkeypatch.setattr(zipfile, "ZIP_FILECOUNT_LIMIT", 1)
