@@ -54,24 +54,27 @@ def _words_in_repeated_windows(words: Column) -> Column:
         F.sequence(F.lit(0), F.size(words) - 3),
         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
     )
-    place = lambda window: window.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
-
     def starts(windows: Column) -> Column:
         """Places of the windows that come more than once; most texts have none and are not sorted."""
         packed = F.transform(windows, lambda h, i: h.bitwiseAND(F.lit(-(1 << PLACE_BITS))).bitwiseOR(i.cast("long")))
+        place = lambda window: window.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+        # Texts with more windows than the bits can number are sorted by whole hashes, which takes more memory.
+        pairs = F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("place")))
+        ordered = F.when(F.size(windows) <= 1 << PLACE_BITS, F.transform(F.sort_array(packed), place)).otherwise(
+            F.transform(F.sort_array(pairs), lambda pair: pair["place"])
+        )
         return F.when(
-            F.size(F.array_distinct(windows)) < F.size(windows),
-            _let(F.sort_array(packed), lambda ordered: repeated(windows, ordered)),
+            F.size(F.array_distinct(windows)) < F.size(windows), _let(ordered, lambda ordered: repeated(windows, ordered))
         )
 
     def repeated(windows: Column, ordered: Column) -> Column:
         # Equal windows are neighbours; where only a part of their hashes is equal, the whole ones tell.
         following = F.slice(ordered, 2, F.size(ordered))
-        same = F.zip_with(ordered, following, lambda a, b: F.get(windows, place(a)) == F.get(windows, place(b)))
+        same = F.zip_with(ordered, following, lambda a, b: F.get(windows, a) == F.get(windows, b))
         mine = lambda same: F.filter(
             ordered, lambda _, k: F.get(same, k) | ((k > 0) & F.get(same, F.greatest(k - 1, F.lit(0))))
         )
-        return F.sort_array(F.transform(_let(same, mine), place))
+        return F.sort_array(_let(same, mine))
 
     def covered(starts: Column) -> Column:
         following = F.slice(starts, 2, F.size(starts))
