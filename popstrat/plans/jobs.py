@@ -21,7 +21,7 @@ from popstrat.functions.genotype import dosage as allele_dosage
 from popstrat.operators import cohort as co
 from popstrat.operators import features as fe
 from popstrat.operators import summaries as su
-from popstrat.plans import artifacts, kmeans, reports, resume, scoring
+from popstrat.plans import artifacts, kmeans, reports, resume, scoring, structure
 from popstrat.plans.training import cohort_completeness, cohort_long_features, cohort_variant_lists, train, variant_lists
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, files_state, scratch_dir
@@ -516,12 +516,10 @@ def kmeans_fixed_start(spark, data_dir, k: int = 2, max_iter: int = 10):
 
 def kmeans_cost_sweep_fixed_start(spark, data_dir, ks: Iterable[int] = (2, 3, 4, 5, 6), max_iter: int = 10):
     """Cost for each k from fixed starting centres, the first k samples, so that it never varies."""
-    return kmeans_cost_sweep(spark, data_dir, ks, max_iter, init="first")
+    return structure.cost_by_k(cohort(spark, data_dir), list(ks), max_iter)
 
 
-def kmeans_cost_sweep(
-    spark, data_dir, ks: Iterable[int] = (2, 3, 4, 5, 6), max_iter: int = 10, seed: int = 42, init: str = "k-means++"
-):
+def kmeans_cost_sweep(spark, data_dir, ks: Iterable[int] = (2, 3, 4, 5, 6), max_iter: int = 10, seed: int = 42):
     """Cost of a fit for each k, all fitted together as groups of one job."""
     ks = list(ks)
     feats, _, _, _ = cohort_long_features(cohort(spark, data_dir))
@@ -529,7 +527,7 @@ def kmeans_cost_sweep(
     replicated = feats.drop("grp").select(
         F.explode(F.array(*[F.lit(k) for k in ks])).alias("grp"), "sample_id", "feature_index", "dosage"
     )
-    fit = kmeans.fit(replicated, kdf.select(F.col("k").alias("grp"), "k"), max_iter=max_iter, seed=seed, init=init)
+    fit = kmeans.fit(replicated, kdf.select(F.col("k").alias("grp"), "k"), max_iter=max_iter, seed=seed)
     return fit.summary.select(F.col("k").cast("int").alias("k"), "cost", "n_nonempty")
 
 
@@ -644,6 +642,27 @@ def seed_stability(spark, data_dir, n_starts: int = 5, k: int = 2, max_iter: int
     )
 
 
+# ---------------------------------------------------------------- population structure
+
+
+def genotype_pca(spark, data_dir, file_name: str = COHORT_PANEL):
+    """Every panel sample on the three main axes of genetic variation."""
+    return structure.genotype_pca(genotypes(spark, data_dir), panel(spark, data_dir, file_name))
+
+
+def population_fst(spark, data_dir, file_name: str = COHORT_PANEL):
+    """Genetic distance of every pair of panel populations."""
+    return structure.population_fst(genotypes(spark, data_dir), panel(spark, data_dir, file_name))
+
+
+def population_crossval(
+    spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, folds: int = 5, k: int = 2, max_iter: int = 10
+):
+    """The population that clusters of other people give each cohort sample."""
+    chosen = pn.filter_panel(panel(spark, data_dir), populations)
+    return structure.population_crossval(genotypes(spark, data_dir), chosen, folds, k, max_iter)
+
+
 # ---------------------------------------------------------------- scoring
 
 
