@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from popstrat.functions.genotype import alleles_from_gt, try_cast
 from popstrat.schemas import GENOTYPE_COLUMNS
+from popstrat.session import bounded_broadcast
 from popstrat.sources.text import numbered_lines
 
 # Headers with fewer sample names than this in all are broadcast to the record
@@ -30,11 +31,8 @@ QUARANTINE_REASONS = ("no_header", "bad_fields", "short_record", "extra_fields")
 
 
 def lines_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """The ``vcf_lines`` table of VCF text files, plain or compressed; each file is one delivery.
-
-    A file without a #CHROM line raises ValueError.
-    """
-    return numbered_lines(spark, paths, needed="#CHROM").select(
+    """The ``vcf_lines`` table of VCF text files, plain or compressed; each file is one delivery."""
+    return numbered_lines(spark, paths).select(
         F.xxhash64("file_name", "modified_at").alias("delivery_id"),
         "file_name",
         "line_no",
@@ -43,14 +41,29 @@ def lines_of_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def files_without_header(lines: DataFrame) -> DataFrame:
+    """Files that have no #CHROM line, with their number of lines; nothing can be read from them."""
+    by_file = lines.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.max(F.col("line").startswith("#CHROM")).alias("has_header")
+    )
+    return by_file.where(~F.col("has_header")).select("file_name", "n_lines")
+
+
 def distinct_lines(vcf_lines: DataFrame) -> DataFrame:
     """Drop repeated landings: rows equal in (delivery_id, line_no) are copies.
 
-    The trailing carriage return of files with CRLF line ends is removed.
+    The trailing carriage return of files with CRLF line ends is removed.  Two
+    narrow columns tell which deliveries landed twice, and only their text is
+    moved to find the copies.
     """
+    landed = vcf_lines.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("line_no").alias("n_lines"))
+    repeated = bounded_broadcast(landed.where("n > n_lines").select("delivery_id"))
+    once = vcf_lines.join(repeated, "delivery_id", "left_anti")
     # Copies are identical rows, so a hash distinct over all columns equals a
     # dedup on the key and avoids the sort a first-value aggregate needs.
-    return vcf_lines.distinct().withColumn("line", F.regexp_replace("line", r"\r+$", ""))
+    copied = vcf_lines.join(repeated, "delivery_id", "left_semi").distinct()
+    lines = once.unionByName(copied).select(*vcf_lines.columns)
+    return lines.withColumn("line", F.regexp_replace("line", r"\r+$", ""))
 
 
 def latest_deliveries(vcf_lines: DataFrame) -> DataFrame:

@@ -34,13 +34,6 @@ def test_lines_are_numbered_across_blocks(spark, scratch):
         assert got == list(enumerate(lines, 1))
 
 
-def test_file_without_header_is_refused(spark, scratch):
-    write(scratch, "good.vcf", HEADER + "A1\n6\t101\t.\tA\tG\t9\tPASS\t.\tGT\t0|1\n")
-    write(scratch, "bad.vcf", "6\t101\t.\tA\tG\t9\tPASS\t.\tGT\t0|1\n")
-    with pytest.raises(ValueError, match="bad.vcf"):
-        vcf.lines_of_files(spark, scratch)
-
-
 def test_stratify_from_files(spark, scratch):
     record = lambda contig, pos, calls: f"{contig}\t{pos}\t.\tA\tG\t9\tPASS\t.\tGT\t" + "\t".join(calls) + "\n"
     plain = HEADER + "A1\tA2\tB1\tB2\n" + record("6", 101, ["0|0", "0|0", "1|1", "1|1"]) + record("6", 201, ["0|0", "0|1", "1|1", "1|1"])
