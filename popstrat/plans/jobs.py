@@ -21,12 +21,12 @@ from popstrat.functions.genotype import dosage as allele_dosage
 from popstrat.operators import cohort as co
 from popstrat.operators import features as fe
 from popstrat.operators import summaries as su
-from popstrat.plans import artifacts, kmeans, reports, resume, scoring, structure
+from popstrat.plans import artifacts, kmeans, redelivery, reports, resume, scoring, structure
 from popstrat.plans.training import cohort_completeness, cohort_long_features, cohort_variant_lists, train, variant_lists
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, files_state, scratch_dir
 from popstrat.sources import panel as pn
-from popstrat.sources import store, vcf
+from popstrat.sources import store, text, vcf, vcf_files
 from popstrat.streaming import scoring as stream_scoring
 from popstrat.streaming import vcf_ingest
 from popstrat.tables import read_table, table_path
@@ -205,6 +205,25 @@ def allele_count_check(spark, data_dir):
     return vcf.allele_count_check(read_table(spark, data_dir, "vcf_lines"))
 
 
+def export_vcf(spark, data_dir, out_dir: str | None = None):
+    """Write the store as VCF files, one per contig, and return their lines from the header on."""
+    files = vcf_files.export_vcf(genotypes(spark, data_dir), out_dir or scratch_dir(spark, "exported"))
+    return vcf_files.exported_lines(text.numbered_lines(spark, files))
+
+
+def redelivery_changes(spark, data_dir, out_dir: str | None = None):
+    """How many calls of each sample a re-delivered file changed; the changed calls are written to ``changed_calls``."""
+    out = out_dir or scratch_dir(spark, "redelivered")
+    return redelivery.changed_calls(read_table(spark, data_dir, "vcf_lines"), f"{out}/changed_calls")
+
+
+def slice_vcf_files(
+    spark, vcf_paths: str | list[str], first: int = 1200001, last: int = 1700000, contig: str | None = None, out_dir: str | None = None
+):
+    """Cut a range of positions out of VCF files, plain or compressed, into new VCF files."""
+    return vcf_files.slice_vcf(spark, vcf_paths, out_dir or scratch_dir(spark, "sliced"), first, last, contig)
+
+
 def genotype_dedup(spark, data_dir, out_dir: str | None = None):
     """Rewrite the store without exact repeats; disagreeing repeats go to a report."""
     out = out_dir or scratch_dir(spark, "dedup")
@@ -445,14 +464,26 @@ def stratify_files(
 ):
     """``stratify`` from VCF and panel text files, plain or compressed.
 
-    Writes the genotype store, rejected lines and the model folder to
-    ``genotypes``, ``quarantine`` and ``model`` below ``out_dir``.
+    Writes the genotype store, rejected lines, the names of files without a #CHROM
+    line and the model folder to ``genotypes``, ``quarantine``, ``files_set_aside``
+    and ``model`` below ``out_dir``.  Returns the predictions, each with the number
+    of variants that the model rests on.
     """
     out = out_dir or scratch_dir(spark, "stratified")
     lines = vcf.lines_of_files(spark, vcf_paths)
+    vcf.files_without_header(lines).write.parquet(f"{out}/files_set_aside")
     g = store.convert_vcf_store(lines, f"{out}/genotypes", quarantine_path=f"{out}/quarantine")
     _save_training(g, pn.read_panel_file(spark, panel_path), tuple(populations), k, max_iter, seed, no_call, f"{out}/model")
-    return artifacts.load_predictions(spark, f"{out}/model")
+    n_variants = artifacts.load_centroids(spark, f"{out}/model").select("feature_index").distinct().count()
+    return artifacts.load_predictions(spark, f"{out}/model").withColumn("n_variants", F.lit(n_variants).cast("long"))
+
+
+def variant_lists_roundtrip(spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, out_dir: str | None = None):
+    """Save the cohort's variant lists as training does and resolve their hashes against the whole store."""
+    model_dir = out_dir or scratch_dir(spark, "model")
+    artifacts.save_variant_lists(cohort_variant_lists(cohort(spark, data_dir, populations)), model_dir)
+    hashes = artifacts.load_variant_lists(spark, model_dir).select(F.lit("").alias("model_id"), "list_name", "variant_hash")
+    return su.resolve_variant_hashes(hashes, genotypes(spark, data_dir)).drop("model_id")
 
 
 def save_variant_lists(spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, out_dir: str | None = None):
@@ -616,6 +647,13 @@ def all_pairs_separation(spark, data_dir, max_iter: int = 10, seed: int = 42):
     )
 
 
+def region_separation(spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, max_iter: int = 10):
+    """How well the variants of each region of interest alone separate two populations."""
+    chosen = pn.filter_panel(panel(spark, data_dir), populations)
+    regions = read_table(spark, data_dir, "regions_of_interest")
+    return structure.region_separation(genotypes(spark, data_dir), chosen, regions, max_iter)
+
+
 def seed_stability(spark, data_dir, n_starts: int = 5, k: int = 2, max_iter: int = 10, seed: int = 42):
     """How repeatable the training clusters are across k-means++ starts.
 

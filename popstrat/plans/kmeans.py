@@ -199,7 +199,7 @@ def fit(
     stops changing once an assignment step leaves every sample in place, and
     the loop ends when no group changes.  With ``k-means++``, a cluster that
     ends up empty restarts at the sample farthest from its centre, and the loop
-    runs again; that lowers the cost each time, so it ends.  With ``first``, an
+    goes on with the updates that are left; that lowers the cost each time, so it ends.  With ``first``, an
     empty cluster keeps its centre.  Nothing stays cached.
     """
     # Scanned twice per iteration: written once (lineage cut, durable), then
@@ -232,7 +232,7 @@ def fit(
 
     iterations = 0
     while True:
-        centres, assign, updates = _settled(feats, centres, kmax, max_iter, n_samples)
+        centres, assign, updates = _settled(feats, centres, kmax, max_iter - iterations, n_samples)
         iterations += updates
         dist = cut_lineage(_distances(feats, centres, kmax))
         nearest = _nearest(dist)

@@ -95,7 +95,7 @@ def keep_latest_deliveries(lines: DataFrame, vcf_lines: DataFrame) -> DataFrame:
     return lines.join(latest, "delivery_id", "left_semi")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def sample_names(lines: DataFrame) -> DataFrame:
     """(delivery_id, sample_names) from the first #CHROM line of each delivery."""
     hdr = lines.where(F.col("line").startswith("#CHROM")).select(
         "delivery_id",
@@ -111,7 +111,7 @@ def classify_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a usable record, else one of QUARANTINE_REASONS
     (first match wins).  ``lines`` must already be free of repeated landings.
     """
-    headers = _headers(lines)
+    headers = sample_names(lines)
     n_names = headers.agg(F.sum(F.size("sample_names"))).first()[0] or 0
     if n_names < HEADER_BROADCAST_NAMES:
         headers = F.broadcast(headers)
