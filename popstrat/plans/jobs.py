@@ -26,7 +26,7 @@ from popstrat.plans.training import cohort_completeness, cohort_long_features, c
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, files_state, scratch_dir
 from popstrat.sources import panel as pn
-from popstrat.sources import store, text, vcf, vcf_files
+from popstrat.sources import lookup, store, text, vcf, vcf_files, versions
 from popstrat.streaming import scoring as stream_scoring
 from popstrat.streaming import vcf_ingest
 from popstrat.tables import read_table, table_path
@@ -211,6 +211,20 @@ def export_vcf(spark, data_dir, out_dir: str | None = None):
     return vcf_files.exported_lines(text.numbered_lines(spark, files))
 
 
+def sample_lookup_store(spark, data_dir, out_dir: str | None = None):
+    """Rewrite the store so that one sample is found without scanning all, and read it back."""
+    out = out_dir or scratch_dir(spark, "lookup-store")
+    lookup.write_lookup_store(genotypes(spark, data_dir), out)
+    return store.read_genotypes(spark, out)
+
+
+def store_versions(spark, data_dir, out_dir: str | None = None):
+    """Merge the VCF deliveries one by one into a store that keeps each version; rows per version and contig."""
+    versioned = versions.VersionedStore(spark, out_dir or scratch_dir(spark, "versions"))
+    lines = read_table(spark, data_dir, "vcf_lines")
+    return versions.versions_of_deliveries(versioned, genotypes(spark, data_dir), lines, scratch_dir(spark, "delivered"))
+
+
 def redelivery_changes(spark, data_dir, out_dir: str | None = None):
     """How many calls of each sample a re-delivered file changed; the changed calls are written to ``changed_calls``."""
     out = out_dir or scratch_dir(spark, "redelivered")
