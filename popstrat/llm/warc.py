@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.llm.ordering import stored
-from popstrat.session import scratch_dir
+from popstrat.session import bounded_broadcast, scratch_dir
 from popstrat.tables import table_path
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/records.jsonl"
@@ -201,19 +201,30 @@ def archive_pages(pages: DataFrame, folder: str) -> DataFrame:
     """
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html"), F.sha1(html.cast("binary")).alias("digest"))
-    key = ["page_id", "url", "digest"]
     rank = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "url")
-    copies = rows.groupBy(*key).agg(F.count(F.lit(1)).cast("int").alias("copies"))
-    first = rows.groupBy(F.col("digest").alias("of")).agg(F.min(rank).alias("first"))
-    plan = copies.join(first, F.col("digest") == F.col("of")).select(
-        *(F.col(c).alias(f"plan_{c}") for c in key),
-        "copies",
-        F.col("first.page_id").alias("first_id"),
-        rank.eqNullSafe(F.col("first")).alias("is_first"),
+    # Only ids and digests are moved to find equal pages.
+    each = rows.groupBy("digest", rank.alias("page")).agg(F.count(F.lit(1)).cast("int").alias("copies"))
+    equal = each.groupBy(F.col("digest").alias("of")).agg(
+        F.min("page").alias("first"), F.min_by("copies", "page").alias("copies"), F.sum("copies").alias("n")
     )
-    same = [F.col(c).eqNullSafe(F.col(f"plan_{c}")) for c in key]
-    once = rows.groupBy(*key).agg(F.first("html").alias("html"))
-    planned = once.join(plan, same).select("page_id", "url", "html", "first_id", "is_first", "copies")
+    equal = stored(equal.where("n > 1").drop("n"), "equal-pages")
+    planned = rows.join(bounded_broadcast(equal), F.col("digest") == F.col("of"), "left").select(
+        "page_id",
+        "url",
+        "html",
+        F.when(F.col("of").isNotNull(), F.col("first.page_id")).otherwise(F.col("page_id")).alias("first_id"),
+        (F.col("of").isNull() | rank.eqNullSafe(F.col("first"))).alias("is_first"),
+        F.coalesce("copies", F.lit(1)).alias("copies"),
+    )
+    # Where the first page is itself repeated, its rows become one that stands for all.
+    if equal.where("copies > 1").isEmpty():
+        planned = planned.withColumn("copies", F.lit(1))
+    else:
+        repeated = F.col("is_first") & (F.col("copies") > 1)
+        key = ["page_id", "url", "first_id", "is_first", "copies"]
+        together = planned.where(repeated).groupBy(F.xxhash64("html").alias("content"), *key).agg(F.first("html").alias("html"))
+        columns = ["page_id", "url", "html", "first_id", "is_first", "copies"]
+        planned = planned.where(~repeated).withColumn("copies", F.lit(1)).select(*columns).union(together.select(*columns))
     return stored(planned.mapInArrow(_writing(folder), "path string"), "warc-packages")
 
 
@@ -249,7 +260,8 @@ def _reading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archives(packages: DataFrame) -> DataFrame:
     """What the records of all packages say: one row for each, by ranges of the stored files."""
     schema = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
-    return packages.repartition("path").mapInArrow(_reading, schema)
+    # A number that is given is not merged again, however short the list of packages is.
+    return packages.repartitionByRange(max(1, packages.count()), "path").mapInArrow(_reading, schema)
 
 
 def archive_and_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,3 +86,18 @@ def test_pages_without_an_article_element():
     long = "A sentence of the text that goes on for quite a few words, as sentences in articles do. " * 3
     page = f"<div><a href=1>One</a></div><div><a href=2>Two</a></div><div><p>{long}</p><p>{long}</p></div><div><a href=3>Next</a></div>"
     assert html.main_text(page) == "\n".join([long.strip()] * 2)
+
+
+def test_packages_are_read_side_by_side(spark, scratch):
+    paths = [(path,) for i in range(20) for path in warc.write_packages(f"file://{scratch}", [warc.record(i, "u", b"x", None, False)])]
+    packages = spark.createDataFrame(paths, "path string").coalesce(1)
+    tasks = warc.read_archives(packages).selectExpr("spark_partition_id() as task").distinct().count()
+    assert tasks > 10
+
+
+def test_pages_of_unclosed_tags_take_little_time():
+    for page in ("<svg " * 200_000, "<div>" * 50_000 + "</section>" * 50_000, "<!x" * 200_000 + "<p>text"):
+        html.text_blocks(page)
+    assert [b.text for b in html.text_blocks("<p>one<p>two <b")] == ["one", "two <b"]
+    assert [b.text for b in html.text_blocks("<p>one<!-- a > b")] == ["one"]
+    assert [b.text for b in html.text_blocks("<p>one<script>a > b")] == ["one"]
