@@ -15,8 +15,8 @@ import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-#: Words kept by one Python worker; at this many it starts anew, so memory stays bounded.
-KNOWN_WORDS = 1_000_000
+#: Words kept by one Python worker, about 30 MB; at this many it starts anew.  An executor has several workers.
+KNOWN_WORDS = 200_000
 KNOWN_LENGTH = 40
 
 #: Marks that always end a word of letters; an apostrophe may not.
@@ -105,7 +105,8 @@ class PieceCounts:
     def count(self, text: str) -> int:
         """Number of pieces of the whole text."""
         words = text.split(" ")
-        if not self.by_word or "" in words:  # runs of spaces have pieces of their own
+        # Runs of spaces have pieces of their own, and the mark is the model's own sign for a space.
+        if not self.by_word or "" in words or "▁" in text:
             return self._whole(text)
         return sum(map(self.kept.__getitem__, words))
 
