@@ -8,6 +8,7 @@ and at where the markup puts the block.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -27,6 +28,8 @@ TOKENS = re.compile(
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)/?>|<(/?)([a-z][^\s/>]*)([^>]*)>""",
     re.DOTALL | re.IGNORECASE,
 )
+#: How each hidden element ends.
+ENDED = {tag: re.compile(rf"</{tag}\s*>\Z", re.IGNORECASE) for tag in HIDDEN.split("|")}
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split()
@@ -54,6 +57,13 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>
 SPACE = re.compile(r"\s+")
 
 
+def _unfinished(m: re.Match) -> bool:
+    """Whether a comment or hidden element goes on to the end of the page."""
+    if m[0].startswith("<!--"):
+        return len(m[0]) < 7 or not m[0].endswith("-->")
+    return m[1] is not None and not ENDED[m[1].lower()].search(m[0], m[0].index(">") + 1)
+
+
 @dataclass
 class Block:
     text: str
@@ -84,7 +94,9 @@ def text_blocks(html: str) -> list[Block]:
     root = Element("", None, False, False, False)
     elements, open_elements = [root], [root]
     holders: dict[str, list[Element]] = {}
+    n_open: Counter[str] = Counter()
     in_link = False
+    m = None
 
     def close_block() -> None:
         text = SPACE.sub(" ", unescape("".join(p for p, _ in parts))).strip()
@@ -96,7 +108,10 @@ def text_blocks(html: str) -> list[Block]:
         parts.clear()
 
     at = 0
-    for m in TOKENS.finditer(html):
+    # Behind the last > no tag is complete, so none is sought there again and again.
+    last = html.rfind(">") + 1
+    comment = html.find("<!--", last)
+    for m in TOKENS.finditer(html, 0, last):
         if m.start() > at:
             parts.append((html[at : m.start()], in_link))
         at = m.end()
@@ -110,9 +125,10 @@ def text_blocks(html: str) -> list[Block]:
             continue
         close_block()
         if ends:
-            if any(e.tag == tag for e in open_elements):
-                while open_elements.pop().tag != tag:
-                    pass
+            if n_open[tag]:
+                while (closed := open_elements.pop().tag) != tag:
+                    n_open[closed] -= 1
+                n_open[tag] -= 1
                 in_link = False
         elif tag not in SELF_ENDING:
             parent = open_elements[-1]
@@ -122,12 +138,16 @@ def text_blocks(html: str) -> list[Block]:
             element = Element(tag, parent, around, named, parent.article or tag in ("article", "main"))
             elements.append(element)
             open_elements.append(element)
+            holder = None
             if tag == "main":
-                holders.setdefault("main", open_elements[:])
-            elif tag == "article" and not named and not any(e.tag == "article" for e in open_elements[:-1]):
-                in_main = any(e.tag == "main" for e in open_elements)
-                holders.setdefault("article in main" if in_main else "article", open_elements[:])
-    parts.append((html[at:], in_link))
+                holder = "main"
+            elif tag == "article" and not named and not n_open["article"]:
+                holder = "article in main" if n_open["main"] else "article"
+            if holder is not None and holder not in holders:
+                holders[holder] = open_elements[:]
+            n_open[tag] += 1
+    if m is None or at < last or not _unfinished(m):
+        parts.append((html[at : comment if comment >= 0 else None], in_link))
     close_block()
 
     if "main" in holders:
