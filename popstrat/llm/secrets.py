@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -27,7 +28,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 #: Words before which or after which a credential may stand, and how far from it.
 SENSITIVE = re.compile(r"(?i:passw|secret|token|api.?key|credential|private.?key|authorization|bearer|signature|pwd)", re.ASCII)
 REACH = 60
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=~-]{12,}", re.ASCII)
+SHORTEST = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=~-]{{{SHORTEST},}}", re.ASCII)
 #: From one line of a wrapped key to the next, which code may quote, indent or join by a written-out line end.
 NEXT_LINE = r"""(?=[\x20\t"'+,\\]{0,20}(?:[\r\n]|\\[rn]))(?:\\[rn]|[\s"'+,>#\\])++"""
 #: A long string and those on the lines directly after it.  Two short lines may end a key: its rest and a checksum.
@@ -81,37 +83,62 @@ def known_forms(text: str) -> list[Span]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+class _Overlaps:
+    """Tells whether any of some spans overlaps another one."""
+
+    def __init__(self, spans: list[Span]):
+        pairs = sorted((start, end) for _, start, end in spans)
+        self.starts = [start for start, _ in pairs]
+        self.furthest = list(accumulate((end for _, end in pairs), max))
+
+    def __call__(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.furthest[before - 1] > start
+
+
 def novel_strings(text: str, known: list[Span]) -> list[Span]:
     """Strings near sensitive words that hold letters and digits, do not compress and are no known form.
 
     Where such a string is a line of a wrapped key, all lines of the key are reported.
+    Each string and each key is judged once, however many sensitive words are near it.
     """
+    words = list(SENSITIVE.finditer(text))
+    if not words:
+        return []
+    strings = [m.span() for m in CANDIDATE.finditer(text)]
+    ends = [end for _, end in strings]
     found: dict[Span, None] = {}
-    unknown = lambda start, end: not any(a < end and start < b for _, a, b in known)
+    is_known = _Overlaps(known)
     wrapped: list[tuple[int, int]] | None = None
-    for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(0, word.start() - REACH), word.end() + REACH):
-            start, end = m.span()
-            while start and CANDIDATE_CHAR.match(text[start - 1]):  # the window may begin inside a string
-                start -= 1
-            end = CANDIDATE.match(text, start).end()
+    done, at, keys = set(), 0, set()
+    for word in words:
+        low, high = max(0, word.start() - REACH), word.end() + REACH
+        at = bisect_left(ends, low + SHORTEST, lo=at)
+        for i in range(at, len(strings)):
+            start, end = strings[i]
+            if start + SHORTEST > high:
+                break
+            # So much of the string must be within reach.
+            if i in done or min(end, high) - max(start, low) < SHORTEST:
+                continue
+            done.add(i)
             string = text[start:end]
             mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
             if not mixed or ("novel", start, end) in found or novelty(text, start, end) <= NOVELTY:
                 continue
-            if unknown(start, end):
+            if not is_known(start, end):
                 found["novel", start, end] = None
             if wrapped is None:
                 wrapped = [m.span() for m in WRAPPED.finditer(text)]
-            at = bisect_right(wrapped, (start, len(text))) - 1
-            if at >= 0 and end <= wrapped[at][1]:
-                for line in LINE.finditer(text, *wrapped[at]):
-                    if unknown(*line.span()):
+            key = bisect_right(wrapped, (start, len(text))) - 1
+            if key >= 0 and end <= wrapped[key][1] and key not in keys:
+                keys.add(key)
+                for line in LINE.finditer(text, *wrapped[key]):
+                    if not is_known(*line.span()):
                         found["novel", *line.span()] = None
     return list(found)
 
 
-CANDIDATE_CHAR = re.compile(r"[A-Za-z0-9+/_=~-]", re.ASCII)
 LINE = re.compile(r"[A-Za-z0-9+/_=~-]{2,}", re.ASCII)
 
 
