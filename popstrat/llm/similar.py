@@ -11,8 +11,10 @@ of 0.8 or more.  No link is missed, and no bucket is compared pair by pair:
    link to any member, and the group stays closed.
 4. In an open group, a set is compared with the centre.  Members that resemble
    the centre are connected through it.  A set that does not can only link to
-   members that differ from the centre in the same shingles, so these few
-   differences, not the many shared shingles, find the pairs to compare.
+   members that differ from the centre in the same shingles.  It is compared with
+   the earliest set that has most of its differences, which connects copies that
+   all differ from the centre alike, and then only with sets that have a difference
+   in common with it and are not connected to it yet.
 """
 
 from __future__ import annotations
@@ -253,18 +255,38 @@ def link_similar(docs: DataFrame) -> DataFrame:
     # A lone centre must link itself; members of a group may be up to 40 % away from theirs.
     visitors = stored(_compare(opened, full, F.when(F.col("of") == 1, 80).otherwise(40)), "visitors")
 
-    # Inside a group, sets that do not link to the centre look for others with the same differences.
+    # Inside a group, sets that do not link to the centre look for others with the same differences.  Each first meets
+    # the earliest set that has most of its differences: copies that differ from the centre alike link through that one.
     inside = members.union(visitors)
-    marks = inside.select("centre", F.explode("marks").alias("mark"), F.col("node").alias("other"))
-    probes = inside.select("centre", F.explode("probes").alias("mark"), "node")
-    pairs = marks.join(probes, ["centre", "mark"]).where("node <> other")
-    pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct()
-    links = inside.where("linked").select("node", "centre").union(
-        _compare(pairs, full, 80).select("node", "centre")
+    marks = stored(inside.select("centre", F.explode("marks").alias("mark"), F.col("node").alias("other")), "marks")
+    probes = stored(inside.select("centre", F.explode("probes").alias("mark"), "node"), "probes")
+    earliest = marks.groupBy("centre", "mark").agg(F.min("other").alias("first"))
+    alike = (
+        probes.join(earliest, ["centre", "mark"])
+        .where("first <> node")
+        .groupBy("node", "first")
+        .count()
+        .groupBy("node")
+        .agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("centre"))
     )
+    links = inside.where("linked").select("node", "centre").union(_compare(alike, full, 80).select("node", "centre"))
+    joined = stored(connected_components(links), "joined")
+
+    # What is left to compare are sets with the same differences that are not connected yet.
+    part = lambda df, name: df.join(joined.withColumnRenamed("node", name), name, "left").withColumn(
+        "component", F.coalesce("component", name)
+    )
+    marks = part(marks, "other").withColumnRenamed("component", "its")
+    parts = stored(marks.select("centre", "mark", "its").distinct(), "parts")
+    apart = part(probes, "node").join(parts, ["centre", "mark"]).where("component <> its").drop("component")
+    pairs = apart.join(marks, ["centre", "mark", "its"])
+    pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct()
+    late = part(_compare(pairs, full, 80).select("node", "centre"), "node").select(F.col("component").alias("a"), "centre")
+    late = part(late, "centre").select("a", F.col("component").alias("b"))
+    merged = connected_components(late).select(F.col("node").alias("component"), F.col("component").alias("whole"))
 
-    reached = sets.select("set_id", "node", "first_id").join(connected_components(links), "node", "left")
-    reached = stored(reached.select("set_id", "first_id", F.coalesce("component", "node").alias("component")), "reached")
+    reached = part(sets.select("set_id", "node", "first_id"), "node").join(merged, "component", "left")
+    reached = stored(reached.select("set_id", "first_id", F.coalesce("whole", "component").alias("component")), "reached")
     smallest = reached.groupBy("component").agg(F.min("first_id").alias("component_id"))
     of_set = reached.join(smallest, "component").select("set_id", "component_id")
     return rows.join(of_set, "set_id", "left").select(
