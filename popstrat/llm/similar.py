@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from popstrat.llm.components import connected_components
 from popstrat.llm.ordering import stored
@@ -125,12 +126,9 @@ def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _comparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare the sets of (node, centre) pairs.
 
-    ``marks`` and ``probes`` name differences from the centre; a shingle that only
-    the centre has is named by its complement.  Let x and y differ from a centre c
-    by added shingles Ax, Ay and removed ones Rx, Ry, and let y not link to c.  If
-    x and y link without a common added shingle, then more than
-    (0.8 |Ax| + |Rx|) / 1.8 removed ones are common.  So marks hold all that x adds
-    and just enough of what it lacks that one of them is among y's probes.
+    ``marks`` name all differences from the centre; a shingle that only the centre
+    has is named by its complement.  Two sets that link have one in common unless
+    both link to the centre.
     """
     for batch in batches:
         rows = []
@@ -142,16 +140,14 @@ def _comparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             added = np.setdiff1d(mine, common, assume_unique=True)
             lacking = ~np.setdiff1d(its, common, assume_unique=True)
-            enough = len(lacking) - (8 * len(added) + 10 * len(lacking)) // 18
             linked = 100 * len(common) >= 80 * union
-            marks = np.concatenate([added, lacking[:enough]]).view(np.int64)
-            probes = None if linked else np.concatenate([added, lacking]).view(np.int64)
-            rows.append((node.as_py(), centre.as_py(), linked, marks, probes))
+            marks = np.concatenate([added, lacking]).view(np.int64)
+            rows.append((node.as_py(), centre.as_py(), len(mine), linked, marks))
         columns = list(zip(*rows, strict=True)) or [()] * 5
-        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.list_(pa.int64())]
         yield pa.record_batch(
             [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-            ["node", "centre", "linked", "marks", "probes"],
+            ["node", "centre", "n", "linked", "marks"],
         )
 
 
@@ -178,7 +174,7 @@ def _compare(pairs: DataFrame, full: DataFrame, at_least: int | Column) -> DataF
         pairs.join(mine, "node")
         .join(its, "centre")
         .select("node", "centre", "mine", "its", "at_least")
-        .mapInArrow(_comparing, "node long, centre long, linked boolean, marks array<long>, probes array<long>")
+        .mapInArrow(_comparing, "node long, centre long, n long, linked boolean, marks array<long>")
     )
 
 
@@ -258,12 +254,16 @@ def link_similar(docs: DataFrame) -> DataFrame:
     # Inside a group, sets that do not link to the centre look for others with the same differences.  Each first meets
     # the earliest set that has most of its differences: copies that differ from the centre alike link through that one.
     inside = members.union(visitors)
-    marks = stored(inside.select("centre", F.explode("marks").alias("mark"), F.col("node").alias("other")), "marks")
-    probes = stored(inside.select("centre", F.explode("probes").alias("mark"), "node"), "probes")
-    earliest = marks.groupBy("centre", "mark").agg(F.min("other").alias("first"))
+    marks = stored(inside.select("centre", F.explode("marks").alias("mark"), F.col("node").alias("other"), "n", "linked"), "marks")
+    earliest = marks.groupBy("centre", "mark").agg(F.min("other").alias("first"), F.count(F.lit(1)).alias("having"))
+    probes = marks.where("not linked").join(earliest.where("having > 1"), ["centre", "mark"], "left")
+    # Sets that link differ in a quarter of either's size at most.  So of one set's differences from the centre, any
+    # quarter of its size and one more include one of the other's: the rarest do.
+    rarest = F.row_number().over(Window.partitionBy("centre", "other").orderBy(F.coalesce("having", F.lit(1)), "mark"))
+    probes = probes.withColumn("place", rarest).where("place <= n div 4 + 1 and having > 1")
+    probes = stored(probes.select("centre", "mark", F.col("other").alias("node"), "first"), "probes")
     alike = (
-        probes.join(earliest, ["centre", "mark"])
-        .where("first <> node")
+        probes.where("first <> node")
         .groupBy("node", "first")
         .count()
         .groupBy("node")
@@ -276,9 +276,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     part = lambda df, name: df.join(joined.withColumnRenamed("node", name), name, "left").withColumn(
         "component", F.coalesce("component", name)
     )
-    marks = part(marks, "other").withColumnRenamed("component", "its")
+    marks = part(marks.select("centre", "mark", "other"), "other").withColumnRenamed("component", "its")
     parts = stored(marks.select("centre", "mark", "its").distinct(), "parts")
-    apart = part(probes, "node").join(parts, ["centre", "mark"]).where("component <> its").drop("component")
+    apart = part(probes.drop("first"), "node").join(parts, ["centre", "mark"]).where("component <> its").drop("component")
     pairs = apart.join(marks, ["centre", "mark", "its"])
     pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct()
     late = part(_compare(pairs, full, 80).select("node", "centre"), "node").select(F.col("component").alias("a"), "centre")
