@@ -79,7 +79,7 @@ def filter_samples(spark, data_dir, sample_ids: Iterable[str] | None = None):
     return co.filter_samples(genotypes(spark, data_dir), sample_ids)
 
 
-def scan_cohort_region(spark, data_dir, sample_ids=None, contig: str = "6", lo: int = 30000, hi: int = 730000):
+def scan_cohort_region(spark, data_dir, sample_ids: Iterable[str] | None = None, contig: str = "6", lo: int = 30000, hi: int = 730000):
     """Rows of a sample set on one contig inside a range, all pushed to the scan."""
     if sample_ids is None:
         sample_ids = _panel_first_fields(spark, data_dir, "cohort_kel_tab.panel")

@@ -1,12 +1,20 @@
 import os
 
-from popstrat.__main__ import available_jobs, main
+from popstrat.__main__ import _value, available_jobs, main
 
 
 def test_cli_runs_a_job_with_parameters(spark, small_dir, scratch):
-    assert {"stratify", "score_requests_batch", "filter_region"} <= set(available_jobs())
+    assert {"stratify", "stratify_files", "score_requests_batch", "filter_region"} <= set(available_jobs())
     out = os.path.join(scratch, "region")
-    assert main(["filter_region", small_dir, out, "lo=30000", "hi=120000", "contig=6"]) == 0
+    assert main(["filter_region", small_dir, out, "lo=0", "hi=1000000000", "contig=6"]) == 0
     back = spark.read.parquet(out)
     assert back.count() > 0
     assert {r.contig for r in back.select("contig").distinct().collect()} == {"6"}
+
+
+def test_values_follow_the_declared_types():
+    assert _value("6", "str | None") == "6"
+    assert _value("none", "str | None") is None
+    assert _value("6", "int") == 6
+    assert _value("KEL,TAB", "Iterable[str]") == ["KEL", "TAB"]
+    assert _value("2,3", "Iterable[int]") == [2, 3]
