@@ -12,9 +12,9 @@ of 0.8 or more.  No link is missed, and no bucket is compared pair by pair:
 4. In an open group, a set is compared with the centre.  Members that resemble
    the centre are connected through it.  A set that does not can only link to
    members that differ from the centre in the same shingles.  It is compared with
-   the earliest set that has most of its differences, which connects copies that
-   all differ from the centre alike, and then only with sets that have a difference
-   in common with it and are not connected to it yet.
+   the earliest set that has most of its differences and with the most typical
+   member, which connects nearly all copies, and then only with sets that can have
+   enough differences in common with it and are not connected to it yet.
 """
 
 from __future__ import annotations
@@ -251,24 +251,36 @@ def link_similar(docs: DataFrame) -> DataFrame:
     # A lone centre must link itself; members of a group may be up to 40 % away from theirs.
     visitors = stored(_compare(opened, full, F.when(F.col("of") == 1, 80).otherwise(40)), "visitors")
 
-    # Inside a group, sets that do not link to the centre look for others with the same differences.  Each first meets
-    # the earliest set that has most of its differences: copies that differ from the centre alike link through that one.
+    # Inside a group, sets that do not link to the centre look for others with the same differences from it.  Sets that
+    # link differ from each other in a quarter of either's size at most, so the rarest of their differences from the
+    # centre, so many and one more, include one that both have.
     inside = members.union(visitors)
-    marks = stored(inside.select("centre", F.explode("marks").alias("mark"), F.col("node").alias("other"), "n", "linked"), "marks")
-    earliest = marks.groupBy("centre", "mark").agg(F.min("other").alias("first"), F.count(F.lit(1)).alias("having"))
-    probes = marks.where("not linked").join(earliest.where("having > 1"), ["centre", "mark"], "left")
-    # Sets that link differ in a quarter of either's size at most.  So of one set's differences from the centre, any
-    # quarter of its size and one more include one of the other's: the rarest do.
-    rarest = F.row_number().over(Window.partitionBy("centre", "other").orderBy(F.coalesce("having", F.lit(1)), "mark"))
-    probes = probes.withColumn("place", rarest).where("place <= n div 4 + 1 and having > 1")
-    probes = stored(probes.select("centre", "mark", F.col("other").alias("node"), "first"), "probes")
+    marks = inside.select("centre", F.explode("marks").alias("mark"), "node", "n", "linked", F.size("marks").alias("n_marks"))
+    marks = stored(marks, "marks")
+    having = marks.groupBy("centre", "mark").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("having"))
+    groups = inside.groupBy("centre").agg(F.count(F.lit(1)).alias("size"))
+    having = having.where("having > 1").join(bounded_broadcast(groups), "centre")
+    rarest = F.row_number().over(Window.partitionBy("centre", "node").orderBy(F.coalesce("having", F.lit(1)), "mark"))
+    common = stored(
+        marks.join(having, ["centre", "mark"], "left").withColumn("place", rarest).where("having > 1"), "common-marks"
+    )
+    rare = common.where("place <= n div 4 + 1").drop("having", "size")
+
+    # Each first meets the earliest set that has most of them: copies that differ from the centre alike link through it.
     alike = (
-        probes.where("first <> node")
+        rare.where("not linked and first <> node")
         .groupBy("node", "first")
         .count()
         .groupBy("node")
         .agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("centre"))
     )
+    # It also meets the most typical member, the one nearest to what most members have: when each copy has changes of its
+    # own, the centre too, more of them link to that one.
+    untypical = F.first("n_marks") - 2 * F.count_if(2 * F.col("having") > F.col("size"))
+    typical = common.groupBy("centre", "node").agg(untypical.alias("far"))
+    typical = typical.groupBy("centre").agg(F.min_by("node", F.struct("far", "node")).alias("typical"))
+    to_typical = inside.where("not linked").join(typical, "centre").where("node <> typical").select("node", "typical")
+    alike = alike.union(to_typical).distinct()
     links = inside.where("linked").select("node", "centre").union(_compare(alike, full, 80).select("node", "centre"))
     joined = stored(connected_components(links), "joined")
 
@@ -276,11 +288,20 @@ def link_similar(docs: DataFrame) -> DataFrame:
     part = lambda df, name: df.join(joined.withColumnRenamed("node", name), name, "left").withColumn(
         "component", F.coalesce("component", name)
     )
-    marks = part(marks.select("centre", "mark", "other"), "other").withColumnRenamed("component", "its")
-    parts = stored(marks.select("centre", "mark", "its").distinct(), "parts")
-    apart = part(probes.drop("first"), "node").join(parts, ["centre", "mark"]).where("component <> its").drop("component")
-    pairs = apart.join(marks, ["centre", "mark", "its"])
-    pairs = pairs.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("centre")).distinct()
+    # Of a and b differences from the centre, sets that link have (a + b - d) / 2 in common, where d is a ninth of the sum
+    # of their sizes.  So the first one in common comes early enough in both to leave room for the others.
+    rare = stored(part(rare.drop("first"), "node"), "rare-marks")
+    others = rare.select(
+        "centre", "mark", *(F.col(c).alias(f"its_{c}") for c in ("component", "node", "n", "n_marks", "place"))
+    )
+    parts = stored(others.select("centre", "mark", "its_component").distinct(), "parts")
+    apart = rare.where("not linked").join(parts, ["centre", "mark"]).where("component <> its_component")
+    early = F.expr(
+        "2 * (place - 1) <= (n + its_n) div 9 + n_marks - its_n_marks"
+        " and 2 * (its_place - 1) <= (n + its_n) div 9 + its_n_marks - n_marks"
+    )
+    pairs = apart.join(others, ["centre", "mark", "its_component"]).where(early)
+    pairs = pairs.select(F.greatest("node", "its_node").alias("node"), F.least("node", "its_node").alias("centre")).distinct()
     late = part(_compare(pairs, full, 80).select("node", "centre"), "node").select(F.col("component").alias("a"), "centre")
     late = part(late, "centre").select("a", F.col("component").alias("b"))
     merged = connected_components(late).select(F.col("node").alias("component"), F.col("component").alias("whole"))
