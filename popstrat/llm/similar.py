@@ -294,8 +294,21 @@ def link_similar(docs: DataFrame) -> DataFrame:
     others = rare.select(
         "centre", "mark", *(F.col(c).alias(f"its_{c}") for c in ("component", "node", "n", "n_marks", "place"))
     )
-    parts = stored(others.select("centre", "mark", "its_component").distinct(), "parts")
-    apart = rare.where("not linked").join(parts, ["centre", "mark"]).where("component <> its_component")
+    # Whether any set of a component can meet that, its extremes tell.  Of two sets without a link to the centre, only
+    # the one of the later component asks.
+    parts = rare.groupBy("centre", "mark", F.col("component").alias("its_component")).agg(
+        F.min("n_marks").alias("fewest"),
+        F.max("n_marks").alias("most"),
+        F.min("place").alias("earliest"),
+        F.max("n").alias("largest"),
+        F.bool_or("linked").alias("any_linked"),
+    )
+    possible = F.expr(
+        "component <> its_component and (component > its_component or any_linked)"
+        " and 2 * (place - 1) <= (n + largest) div 9 + n_marks - fewest"
+        " and 2 * (earliest - 1) <= (n + largest) div 9 + most - n_marks"
+    )
+    apart = rare.where("not linked").join(stored(parts, "parts"), ["centre", "mark"]).where(possible)
     early = F.expr(
         "2 * (place - 1) <= (n + its_n) div 9 + n_marks - its_n_marks"
         " and 2 * (its_place - 1) <= (n + its_n) div 9 + its_n_marks - n_marks"
