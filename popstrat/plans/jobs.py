@@ -21,7 +21,7 @@ from popstrat.functions.genotype import dosage as allele_dosage
 from popstrat.operators import cohort as co
 from popstrat.operators import features as fe
 from popstrat.operators import summaries as su
-from popstrat.plans import artifacts, kmeans, redelivery, reports, resume, scoring, structure
+from popstrat.plans import ancestry, artifacts, kmeans, redelivery, relatives, reports, resume, scoring, structure
 from popstrat.plans.training import cohort_completeness, cohort_long_features, cohort_variant_lists, train, variant_lists
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, files_state, scratch_dir
@@ -715,6 +715,21 @@ def population_crossval(
     return structure.population_crossval(genotypes(spark, data_dir), chosen, folds, k, max_iter)
 
 
+def ancestry_shares(spark, data_dir, file_name: str = COHORT_PANEL):
+    """Shares of the super-populations in the ancestry of every genotyped person."""
+    return ancestry.ancestry_shares(genotypes(spark, data_dir), panel(spark, data_dir, file_name))
+
+
+def kinship(spark, data_dir):
+    """How closely every two genotyped people are related, to find relatives and people sampled twice."""
+    return relatives.kinship(genotypes(spark, data_dir))
+
+
+def impute_missing_calls(spark, data_dir, neighbours: int = 10, out_dir: str | None = None):
+    """Dosages that people lack, filled in from the people most like them and written with the known ones."""
+    return relatives.impute_missing_calls(genotypes(spark, data_dir), out_dir or scratch_dir(spark, "imputed"), neighbours)
+
+
 # ---------------------------------------------------------------- scoring
 
 
