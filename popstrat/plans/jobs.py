@@ -21,7 +21,7 @@ from popstrat.functions.genotype import dosage as allele_dosage
 from popstrat.operators import cohort as co
 from popstrat.operators import features as fe
 from popstrat.operators import summaries as su
-from popstrat.plans import ancestry, artifacts, kmeans, redelivery, relatives, reports, resume, scoring, structure
+from popstrat.plans import ancestry, artifacts, kmeans, linkage, redelivery, relatives, reports, resume, scoring, structure
 from popstrat.plans.training import cohort_completeness, cohort_long_features, cohort_variant_lists, train, variant_lists
 from popstrat.schemas import KEY
 from popstrat.session import bounded_broadcast, files_state, scratch_dir
@@ -720,6 +720,13 @@ def ancestry_shares(spark, data_dir, file_name: str = COHORT_PANEL):
     return ancestry.ancestry_shares(genotypes(spark, data_dir), panel(spark, data_dir, file_name))
 
 
+def independent_variants(
+    spark, data_dir, populations: Iterable[str] = COHORT_POPULATIONS, window: int = 1_000_000, max_r2: str = "0.2"
+):
+    """Variants of the cohort, and whether each adds to what the selected ones close before it tell."""
+    return linkage.independent_variants(cohort(spark, data_dir, populations), window, max_r2)
+
+
 def kinship(spark, data_dir):
     """How closely every two genotyped people are related, to find relatives and people sampled twice."""
     return relatives.kinship(genotypes(spark, data_dir))
