@@ -45,6 +45,17 @@ def test_partial_store_is_refused(spark, genotypes, scratch):
         store.load_or_convert(spark, path, os.path.join(scratch, "no-such-lines"))
 
 
+def test_delivered_folder_of_files_needs_no_marker(spark, genotypes, scratch):
+    path = os.path.join(scratch, "genotypes.parquet")
+    genotypes.repartition(3).write.parquet(path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    assert normalized(store.read_genotypes(spark, path).collect()) == normalized(genotypes.collect())
+    assert store.load_or_convert(spark, path, os.path.join(scratch, "no-such-lines")).count() == len(ROWS)
+    # A write that has not ended keeps its temporary folder.
+    os.mkdir(os.path.join(path, "_temporary"))
+    assert store.store_state(spark, path) == "partial"
+
+
 def test_complete_store_is_reused_without_reading_vcf(spark, genotypes, scratch):
     path = os.path.join(scratch, "store")
     store.write_genotypes(genotypes, path)
