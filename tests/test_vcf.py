@@ -108,3 +108,22 @@ def test_malformed_and_long_records_are_rejected(spark):
     assert got == {2: "bad_fields", 3: "bad_fields", 4: "bad_fields", 5: "extra_fields"}
     rows = vcf.convert_vcf(lines).collect()
     assert [(r.sample_id, r.start_pos, r.alleles) for r in rows] == [("S1", 100, ["Ref", "Alt"])]
+
+
+def test_converted_rows_come_in_position_order(spark):
+    # Records made up for the test, last position first; the last sample has a call without its other parts.
+    header = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1\tS2\tS3"
+    record = "6\t{}\t.\tA\tG,T\t.\tPASS\t.\tGT:DS:GQ\t0|1:1.5:7\t2/1:.:.\t1"
+    texts = [header, *(record.format(pos) for pos in range(40, 0, -1))]
+    lines = spark.createDataFrame([(1, "a.vcf", i, t, dt.datetime(2026, 3, 1)) for i, t in enumerate(texts, 1)], VCF_LINES)
+    rows = vcf.convert_vcf(lines).collect()
+    assert [r.start_pos for r in rows] == [pos for pos in range(40) for _ in range(6)]
+    got = {(r.sample_id, r.alt): (r.alleles, r.phased, r.dosage, r.genotype_quality) for r in rows}
+    assert got == {
+        ("S1", "G"): (["Ref", "Alt"], True, 1.5, 7),
+        ("S1", "T"): (["Ref", "OtherAlt"], True, 1.5, 7),
+        ("S2", "G"): (["OtherAlt", "Alt"], False, None, None),
+        ("S2", "T"): (["Alt", "OtherAlt"], False, None, None),
+        ("S3", "G"): (["Alt"], False, None, None),
+        ("S3", "T"): (["OtherAlt"], False, None, None),
+    }
