@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.schemas import GENOTYPE_COLUMNS, GENOTYPES, extended
-from popstrat.session import path_exists
+from popstrat.session import files_kept_open, path_exists
 from popstrat.sources import vcf
 
 DONE_SCHEMA = "delivery_id long"
@@ -45,14 +45,15 @@ def convert_pending(vcf_lines: DataFrame, root: str, max_deliveries: int | None
             return 0
         # one id per pending delivery
         lines = vcf.distinct_lines(vcf_lines).join(F.broadcast(pending), "delivery_id", "left_semi")
-        recs = vcf.parse_records(lines, latest_only=False)
+        recs = vcf.in_position_order(vcf.parse_records(lines, latest_only=False))
         rows = vcf.records_to_genotypes(recs, extra=("delivery_id",))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("delivery_id")
-            .parquet(f"{root}/parts")
-        )
+        with files_kept_open(spark):
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("delivery_id")
+                .parquet(f"{root}/parts")
+            )
         vcf.record_quarantine(lines).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "delivery_id"
         ).parquet(f"{root}/quarantine")
