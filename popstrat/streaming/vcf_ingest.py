@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from popstrat.schemas import GENOTYPE_COLUMNS, GENOTYPES, VCF_LINES, extended
-from popstrat.session import file_stream, path_exists
+from popstrat.session import file_stream, files_kept_open, path_exists
 from popstrat.sources import vcf
 
 
@@ -39,14 +39,15 @@ def _process_batch(batch: DataFrame, epoch: int, root: str) -> None:
     touched = batch.select("file_name").distinct()
     # one name per file touched by this micro-batch
     lines = _landed(spark, root).join(F.broadcast(touched), "file_name", "left_semi")
-    recs = vcf.parse_records(lines, latest_only=True)
+    recs = vcf.in_position_order(vcf.parse_records(lines, latest_only=True))
     rows = vcf.records_to_genotypes(recs, extra=("file_name", "delivery_id"))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_name", "delivery_id")
-        .parquet(f"{root}/store")
-    )
+    with files_kept_open(spark):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("file_name", "delivery_id")
+            .parquet(f"{root}/store")
+        )
 
 
 def run_ingest(spark: SparkSession, source_path: str, root: str, available_now: bool = True):
