@@ -9,6 +9,7 @@ from popstrat.plans import jobs
 
 JOBS = [
     "ancestry_shares",
+    "attach_population",
 ]
 
 
