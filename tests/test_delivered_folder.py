@@ -13,6 +13,7 @@ JOBS = [
     "approx_distinct_variants_by_contig",
     "approx_cohort_counts",
     "centroid_distances",
+    "cluster_purity",
 ]
 
 
