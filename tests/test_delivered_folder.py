@@ -15,6 +15,7 @@ JOBS = [
     "centroid_distances",
     "cluster_purity",
     "approx_missingness_quantiles",
+    "cluster_report",
 ]
 
 
