@@ -16,6 +16,7 @@ JOBS = [
     "cluster_purity",
     "approx_missingness_quantiles",
     "cluster_report",
+    "cohort_counts",
 ]
 
 
