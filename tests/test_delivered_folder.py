@@ -17,6 +17,7 @@ JOBS = [
     "approx_missingness_quantiles",
     "cluster_report",
     "cohort_counts",
+    "cluster_super_populations",
 ]
 
 
