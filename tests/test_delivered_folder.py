@@ -18,6 +18,7 @@ JOBS = [
     "cluster_report",
     "cohort_counts",
     "cluster_super_populations",
+    "assign_clusters",
 ]
 
 
