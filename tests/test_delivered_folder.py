@@ -19,6 +19,7 @@ JOBS = [
     "cohort_counts",
     "cluster_super_populations",
     "assign_clusters",
+    "contig_summary",
 ]
 
 
