@@ -20,6 +20,7 @@ JOBS = [
     "cluster_super_populations",
     "assign_clusters",
     "contig_summary",
+    "confusion_matrix",
 ]
 
 
