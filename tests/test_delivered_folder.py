@@ -21,6 +21,7 @@ JOBS = [
     "assign_clusters",
     "contig_summary",
     "confusion_matrix",
+    "distinct_variants",
 ]
 
 
