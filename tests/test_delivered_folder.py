@@ -22,6 +22,7 @@ JOBS = [
     "contig_summary",
     "confusion_matrix",
     "distinct_variants",
+    "dosage",
 ]
 
 
