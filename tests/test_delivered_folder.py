@@ -23,6 +23,7 @@ JOBS = [
     "confusion_matrix",
     "distinct_variants",
     "dosage",
+    "drop_variants",
 ]
 
 
