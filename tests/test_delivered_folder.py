@@ -24,6 +24,7 @@ JOBS = [
     "distinct_variants",
     "dosage",
     "drop_variants",
+    "dominant_cluster",
 ]
 
 
