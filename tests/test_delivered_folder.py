@@ -25,6 +25,7 @@ JOBS = [
     "dosage",
     "drop_variants",
     "dominant_cluster",
+    "duplicate_calls",
 ]
 
 
