@@ -26,6 +26,7 @@ JOBS = [
     "drop_variants",
     "dominant_cluster",
     "duplicate_calls",
+    "export_vcf",
 ]
 
 
