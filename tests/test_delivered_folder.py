@@ -27,6 +27,7 @@ JOBS = [
     "dominant_cluster",
     "duplicate_calls",
     "export_vcf",
+    "extract_region",
 ]
 
 
