@@ -28,6 +28,7 @@ JOBS = [
     "duplicate_calls",
     "export_vcf",
     "extract_region",
+    "filter_region",
 ]
 
 
