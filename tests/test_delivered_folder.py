@@ -29,6 +29,7 @@ JOBS = [
     "export_vcf",
     "extract_region",
     "filter_region",
+    "extract_regions_batch",
 ]
 
 
