@@ -30,6 +30,7 @@ JOBS = [
     "extract_region",
     "filter_region",
     "extract_regions_batch",
+    "genotype_pca",
 ]
 
 
