@@ -127,3 +127,13 @@ def test_converted_rows_come_in_position_order(spark):
         ("S3", "G"): (["Alt"], False, None, None),
         ("S3", "T"): (["OtherAlt"], False, None, None),
     }
+
+
+def test_tasks_follow_from_the_size_of_the_text(spark, monkeypatch):
+    # Records made up for the test; a little text must not become one task's work when it makes many rows.
+    header = "#CHROM\tPOS\tID\tREF\tALT\tQUAL\tFILTER\tINFO\tFORMAT\tS1"
+    texts = [header, *(f"6\t{pos}\t.\tA\tG\t.\tPASS\t.\tGT\t0|1" for pos in range(400, 0, -1))]
+    lines = spark.createDataFrame([(1, "a.vcf", i, t, dt.datetime(2026, 3, 1)) for i, t in enumerate(texts, 1)], VCF_LINES)
+    monkeypatch.setattr(vcf, "TASK_TEXT_BYTES", sum(map(len, texts[1:])) // 10 + 1)
+    parts = vcf.convert_vcf(lines).rdd.glom().map(len).collect()
+    assert len(parts) == 10 and sum(parts) == 400 and max(parts) < 100
